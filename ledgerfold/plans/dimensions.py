@@ -167,15 +167,20 @@ def dim_category(src: Source) -> DataFrame:
 
 
 def dim_product(src: Source, category: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """First version of every product: open from ``as_of``, its own master."""
-    p = src.products.alias("p")
-    c = category.where(F.col("exid").isNotNull()).alias("c")
+    """First version of every product: open from ``as_of``, its own master.
+
+    A product belongs to the category member of its category name; a
+    product without a category name belongs to 'no category'.
+    """
+    by_name = (category.where(F.col("exid").isNotNull())
+               .groupBy("category").agg(F.min("categoryid").alias("_cid")))
     none_key = category.where(F.col("exid").isNull()).select(F.col("categoryid").alias("_nc"))
-    prod = (p.join(c, (F.col("p.productcategoryid") == F.col("c.exid")) & (F.col("p.category") == F.col("c.category")), "left")
+    p = src.products
+    prod = (p.join(by_name, "category", "left")
             .crossJoin(F.broadcast(none_key))  # one row
-            .select(F.col("p.productid").alias("exid"), F.col("p.name").alias("name"),
-                    F.coalesce(F.col("p.subcategory"), F.lit(NO_SUBCATEGORY)).alias("subcategory"),
-                    F.coalesce(F.col("c.categoryid"), F.col("_nc")).alias("categoryid"),
+            .select(F.col("productid").alias("exid"), F.col("name"),
+                    F.coalesce(F.col("subcategory"), F.lit(NO_SUBCATEGORY)).alias("subcategory"),
+                    F.coalesce(F.col("_cid"), F.col("_nc")).alias("categoryid"),
                     F.lit(as_of).cast(T.TimestampNTZType()).alias("fromts"),
                     F.lit(None).cast(T.TimestampNTZType()).alias("tots")))
     keyed = dense_keys(prod, ["exid"], "productid")

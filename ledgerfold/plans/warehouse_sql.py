@@ -99,7 +99,8 @@ UNION ALL SELECT NULL, 'no salesperson', 'no territory', 'no country'"""
 DIM_CUSTOMER_SQL = _WITH + "SELECT exid, name, store, salesperson FROM cust"
 
 DIM_CATEGORY_SQL = """
-SELECT DISTINCT category, productcategoryid AS exid FROM products WHERE productcategoryid IS NOT NULL
+SELECT DISTINCT category, productcategoryid AS exid FROM products
+WHERE productcategoryid IS NOT NULL AND category IS NOT NULL
 UNION ALL SELECT 'no category', NULL"""
 
 DIM_PRODUCT_SQL = _WITH + """
