@@ -46,3 +46,9 @@ def weekday_from_monday(d: Column | str) -> Column:
     """0 = Monday ... 6 = Sunday, the sort key of Monday-first reports."""
     c = F.col(d) if isinstance(d, str) else d
     return F.weekday(c)
+
+
+def ntz(value: dt.datetime | str) -> Column:
+    """A zone-free timestamp literal, independent of the session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value
+    return F.lit(text).cast("timestamp_ntz")

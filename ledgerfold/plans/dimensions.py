@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerfold.functions.calendar import CALENDAR_END, CALENDAR_START, month_label
+from ledgerfold.functions.calendar import CALENDAR_END, CALENDAR_START, month_label, ntz
 from ledgerfold.operators.keys import dense_keys, small_keys
 from ledgerfold.sources.tables import Source
 
@@ -181,7 +181,7 @@ def dim_product(src: Source, category: DataFrame, as_of: dt.datetime = DEFAULT_A
             .select(F.col("productid").alias("exid"), F.col("name"),
                     F.coalesce(F.col("subcategory"), F.lit(NO_SUBCATEGORY)).alias("subcategory"),
                     F.coalesce(F.col("_cid"), F.col("_nc")).alias("categoryid"),
-                    F.lit(as_of).cast(T.TimestampNTZType()).alias("fromts"),
+                    ntz(as_of).alias("fromts"),
                     F.lit(None).cast(T.TimestampNTZType()).alias("tots")))
     keyed = dense_keys(prod, ["exid"], "productid")
     return keyed.select("productid", "name", "subcategory", "categoryid", "fromts", "tots",
