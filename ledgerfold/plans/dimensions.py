@@ -136,8 +136,8 @@ def dim_salesperson(src: Source, country: DataFrame) -> DataFrame:
     return dense_keys(reps, ["exid"], "salespersonid").select("salespersonid", "name", "territory", "countryid", "exid")
 
 
-def dim_customer(src: Source, salesperson: DataFrame) -> DataFrame:
-    """The current version of every account with its store and the store's salesperson.
+def customer_values(src: Source, salesperson: DataFrame) -> DataFrame:
+    """Per account (current version): exid, name, store and the store's salesperson key.
 
     No store (NULL or unknown store id) gives 'no store' and the 'no
     salesperson' member; a store without a known salesperson keeps NULL.
@@ -151,11 +151,16 @@ def dim_customer(src: Source, salesperson: DataFrame) -> DataFrame:
               .join(sp, F.col("s.repid") == F.col("repexid"), "left")
               .crossJoin(F.broadcast(placeholder)))  # one row
     has_store = F.col("sid").isNotNull()
-    cust = joined.select(
+    return joined.select(
         F.col("customerid").alias("exid"),
         full_name(F.col("firstname"), F.col("lastname")).alias("name"),
         F.when(has_store, F.col("store")).otherwise(F.lit(NO_STORE)).alias("store"),
         F.when(has_store, F.col("spkey")).otherwise(F.col("_ns")).alias("salespersonid"))
+
+
+def dim_customer(src: Source, salesperson: DataFrame) -> DataFrame:
+    """The customer dimension: one member per account, keyed in account order."""
+    cust = customer_values(src, salesperson)
     return dense_keys(cust, ["exid"], "customerid").select("customerid", "name", "store", "salespersonid", "exid")
 
 
