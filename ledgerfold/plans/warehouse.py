@@ -140,6 +140,23 @@ def _calendar_span(src: Source, start: dt.date, end: dt.date) -> tuple[dt.date,
     return dt.date(lo.year, 1, 1) if lo < start else lo, dt.date(hi.year, 12, 31) if hi > end else hi
 
 
+def build_dimensions(spark: SparkSession, src: Source, save, start: dt.date = CALENDAR_START,
+                     end: dt.date = CALENDAR_END, as_of: dt.datetime = D.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Build and store every dimension through ``save(name, df)``, in dependency order."""
+    stored: dict[str, DataFrame] = {}
+    stored["year"] = save("year", D.dim_year(spark, start.year, end.year))
+    stored["datet"] = save("datet", D.dim_date(spark, start, end))
+    stored["currency"] = save("currency", D.dim_currency(src))
+    stored["shipmethod"] = save("shipmethod", D.dim_shipmethod(src))
+    stored["country"] = save("country", D.dim_country(src))
+    stored["city"] = save("city", D.dim_city(src, stored["country"]))
+    stored["salesperson"] = save("salesperson", D.dim_salesperson(src, stored["country"]))
+    stored["customer"] = save("customer", D.dim_customer(src, stored["salesperson"]))
+    stored["category"] = save("category", D.dim_category(src))
+    stored["product"] = save("product", D.dim_product(src, stored["category"], as_of))
+    return stored
+
+
 def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                     as_of: dt.datetime = D.DEFAULT_AS_OF) -> Warehouse:
@@ -151,25 +168,15 @@ def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
     """
     start, end = _calendar_span(src, start, end)
     recreate_database(spark, database, f"{root}/catalog")
-    stored: dict[str, DataFrame] = {}
 
     def save(name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
-        stored[name] = save_table(df, database, name, f"{root}/{name}", sort_by)
-        return stored[name]
-
-    save("year", D.dim_year(spark, start.year, end.year))
-    save("datet", D.dim_date(spark, start, end))
-    save("currency", D.dim_currency(src))
-    save("shipmethod", D.dim_shipmethod(src))
-    country = save("country", D.dim_country(src))
-    save("city", D.dim_city(src, country))
-    salesperson = save("salesperson", D.dim_salesperson(src, country))
-    save("customer", D.dim_customer(src, salesperson))
-    category = save("category", D.dim_category(src))
-    save("product", D.dim_product(src, category, as_of))
-    sale = save(FACT_TABLE, fact_sale_table(src, stored, start), sort_by=["dateid"])
-    save("salebyyearandcategory", agg_by_year_category_table(sale, stored["datet"], stored["product"]))
-    save("salebycountry", agg_by_country_table(sale, stored["city"]), sort_by=["dateid"])
+        return save_table(df, database, name, f"{root}/{name}", sort_by)
+
+    stored = build_dimensions(spark, src, save, start, end, as_of)
+    sale = stored[FACT_TABLE] = save(FACT_TABLE, fact_sale_table(src, stored, start), sort_by=["dateid"])
+    stored["salebyyearandcategory"] = save("salebyyearandcategory",
+                                           agg_by_year_category_table(sale, stored["datet"], stored["product"]))
+    stored["salebycountry"] = save("salebycountry", agg_by_country_table(sale, stored["city"]), sort_by=["dateid"])
     return Warehouse(spark, database, stored, start)
 
 
