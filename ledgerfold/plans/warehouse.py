@@ -16,15 +16,18 @@ Plan shape of the fact, chosen for large inputs:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import sys
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ledgerfold.functions.calendar import CALENDAR_END, CALENDAR_START
 from ledgerfold.functions.money import MONEY, PRICE_SUM, line_revenue, round_money
 from ledgerfold.plans import dimensions as D
-from ledgerfold.session import input_tag, run_folder, workspace
+from ledgerfold.session import input_fingerprint, input_tag, run_folder, workspace
 from ledgerfold.sources.catalog import recreate_database, save_table
 from ledgerfold.sources.tables import Source
 
@@ -55,10 +58,15 @@ class Warehouse:
 # ---------------------------------------------------------------- the fact
 
 def order_facts(src: Source, dims: dict[str, DataFrame], calendar_start: dt.date = CALENDAR_START) -> DataFrame:
-    """One row per distinct order with every order-level key resolved."""
+    """One row per distinct order with every order-level key resolved.
+
+    ``dims`` may carry a precomputed ``address_city`` (addressid -> cityid).
+    """
     h = src.order_headers.select("salesorderid", "orderdate", "customerid", "shiptoaddressid",
                                  "shipmethodid", "currencyrateid")
-    addr = D.address_city_keys(src, dims["country"], dims["city"])
+    addr = dims.get("address_city")
+    if addr is None:
+        addr = D.address_city_keys(src, dims["country"], dims["city"])
     cust = dims["customer"].select(F.col("exid").alias("_cexid"), F.col("customerid").alias("customerkey"))
     rates = src.rate_quotes.select(F.col("currencyrateid").alias("_rid"), "tocurrencycode", "averagerate")
     cur = dims["currency"].select(F.col("currencycode").alias("_code"), "currencyid")
@@ -187,20 +195,67 @@ def warehouse_database(sf_dir: str) -> str:
 _BUILT: dict[tuple[str, str], Warehouse] = {}
 
 
+def _build_revision() -> str:
+    """A digest of the code that shapes the stored tables; a new revision never reuses an old build."""
+    h = hashlib.sha1()
+    for name in ("ledgerfold.plans.warehouse", "ledgerfold.plans.dimensions", "ledgerfold.operators.keys",
+                 "ledgerfold.functions.money", "ledgerfold.functions.calendar", "ledgerfold.sources.tables",
+                 "ledgerfold.sources.schemas"):
+        with open(sys.modules[name].__file__, "rb") as f:
+            h.update(f.read())
+    return h.hexdigest()[:10]
+
+
+def _marker(spark: SparkSession, sf_dir: str) -> str:
+    return workspace(spark, "warehouse", input_tag(sf_dir),
+                     f"complete-{input_fingerprint(sf_dir)}-{_build_revision()}")
+
+
+def _record(wh: Warehouse, sf_dir: str, root: str) -> None:
+    """Note a finished build next to the stored tables, so later sessions reuse it."""
+    rows = [(name, f"{root}/{name}", wh.calendar_start.isoformat()) for name in WAREHOUSE_TABLES]
+    (wh.spark.createDataFrame(rows, "tablename string, path string, calendar_start string")
+     .coalesce(1).write.mode("overwrite").json(_marker(wh.spark, sf_dir)))
+
+
+def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
+    """The last finished build of unchanged inputs, registered in this session's catalog."""
+    try:
+        rows = spark.read.schema("tablename string, path string, calendar_start string").json(
+            _marker(spark, sf_dir)).collect()  # one row per warehouse table
+    except AnalysisException:
+        return None
+    if sorted(r.tablename for r in rows) != sorted(WAREHOUSE_TABLES):
+        return None
+    database = warehouse_database(sf_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = {}
+    for r in rows:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{r.tablename}")
+        spark.catalog.createTable(f"{database}.{r.tablename}", path=r.path, source="parquet")
+        tables[r.tablename] = spark.table(f"{database}.{r.tablename}")
+    return Warehouse(spark, database, tables, dt.date.fromisoformat(rows[0].calendar_start))
+
+
 def rebuild(spark: SparkSession, sf_dir: str, **params) -> Warehouse:
     """Rebuild the warehouse of an input folder into a fresh run folder."""
     root = run_folder(spark, "warehouse", input_tag(sf_dir))
     wh = build_warehouse(spark, Source(spark, sf_dir), warehouse_database(sf_dir), root, **params)
+    if not params:
+        _record(wh, sf_dir, root)
     _BUILT[(spark.sparkContext.applicationId, sf_dir)] = wh
     return wh
 
 
 def warehouse_for(spark: SparkSession, sf_dir: str) -> Warehouse:
-    """The warehouse of an input folder, built once per session and folder."""
+    """The warehouse of an input folder: built once, then reused by later
+    queries of this session and by later sessions while the inputs are unchanged."""
     key = (spark.sparkContext.applicationId, sf_dir)
     wh = _BUILT.get(key)
-    if wh is None or not spark.catalog.databaseExists(wh.database):
-        wh = rebuild(spark, sf_dir)
+    if wh is not None and spark.catalog.databaseExists(wh.database):
+        return wh
+    wh = _reuse(spark, sf_dir) or rebuild(spark, sf_dir)
+    _BUILT[key] = wh
     return wh
 
 

@@ -61,6 +61,22 @@ def input_tag(folder: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
 
 
+def input_fingerprint(folder: str) -> str:
+    """A digest of an input folder's files (names, sizes, modification times).
+
+    A stored result derived from the folder is reused only while this digest
+    is unchanged. Folders not on the local file system are identified by
+    their path alone.
+    """
+    h = hashlib.sha1(os.path.normpath(folder).encode("utf-8"))
+    if os.path.isdir(folder):
+        for root, _, files in sorted(os.walk(folder)):
+            for name in sorted(files):
+                st = os.stat(os.path.join(root, name))
+                h.update(f"{os.path.relpath(os.path.join(root, name), folder)}:{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:16]
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder for the output of one run of a job."""
     token = hashlib.sha1(os.urandom(16)).hexdigest()[:12]
