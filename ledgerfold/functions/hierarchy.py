@@ -56,3 +56,9 @@ def decode_path(node: Column | str) -> Column:
     steps = F.transform(tokens, lambda t: F.concat(
         _token_label(t), F.when(F.substring(t, -1, 1) == "1", F.lit("/")).otherwise(F.lit("."))))
     return F.concat(F.lit("/"), F.coalesce(F.array_join(steps, ""), F.lit("")))
+
+
+def path_depth(path: Column | str) -> Column:
+    """The number of levels of a materialised path: '/' is 0, '/2/1/' is 2."""
+    c = F.col(path) if isinstance(path, str) else path
+    return F.size(F.filter(F.split(c, "[/.]"), lambda x: x != "")).cast("int")

@@ -104,30 +104,36 @@ def profile_cube(wh: Warehouse) -> DataFrame:
     return one.select("facts", *dims, cells.alias("cells"), (F.col("facts") / cells).alias("sparsity"))
 
 
-def approx_profile_cube(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
+def _estimate(col: str, lg_k: int):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))
+
+
+def approx_profile_cube(wh: Warehouse, lg_k: int = 14) -> DataFrame:
     """Fact count and estimated distinct members of each dimension present in the fact.
 
-    Sketches (HyperLogLog++) merge per partition, so the job is one pass
-    with a tiny final merge. Surrogate keys stand for their member names
-    where the mapping is one to one; ship methods and cities are counted by
-    name after collapsing the fact to its distinct keys.
+    Each task folds its rows into compact HyperLogLog sketches (2^lg_k
+    buckets, about 0.8 % relative error at the default) that merge in one
+    tiny final step, so the job is a single pass over the fact. Surrogate
+    keys stand for their member names where the mapping is one to one; ship
+    methods and cities are counted by name after collapsing the fact to its
+    distinct keys.
     """
     f = wh.sale
     base = f.agg(F.count(F.lit(1)).alias("facts"),
-                 F.approx_count_distinct("productid", rsd).alias("products"),
-                 F.approx_count_distinct("dateid", rsd).alias("dates"),
-                 F.approx_count_distinct("customerid", rsd).alias("customers"),
-                 F.approx_count_distinct("currencyid", rsd).alias("currencies"))
+                 _estimate("productid", lg_k).alias("products"),
+                 _estimate("dateid", lg_k).alias("dates"),
+                 _estimate("customerid", lg_k).alias("customers"),
+                 _estimate("currencyid", lg_k).alias("currencies"))
     ships = (f.select("shipmethodid").where(F.col("shipmethodid").isNotNull()).distinct()
              .join(wh.shipmethod.select("shipmethodid", "name"), "shipmethodid")
-             .agg(F.approx_count_distinct("name", rsd).alias("shipmethods")))
+             .agg(_estimate("name", lg_k).alias("shipmethods")))
     cities = (f.select("cityid").where(F.col("cityid").isNotNull()).distinct()
               .join(wh.city.select("cityid", "name"), "cityid")
-              .agg(F.approx_count_distinct("name", rsd).alias("cities")))
+              .agg(_estimate("name", lg_k).alias("cities")))
     dims = ["products", "dates", "shipmethods", "customers", "currencies", "cities"]
     cells = reduce(lambda a, b: a * b, [F.col(d).cast("double") for d in dims])
     return (base.crossJoin(ships).crossJoin(cities)  # one row each
-            .select(F.col("facts").cast("long"), *[F.col(d).cast("long") for d in dims],
+            .select(F.col("facts").cast("long"), *[F.coalesce(F.col(d), F.lit(0)).cast("long").alias(d) for d in dims],
                     (F.col("facts") / cells).alias("occupied")))
 
 

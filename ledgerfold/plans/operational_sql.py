@@ -63,3 +63,13 @@ WRITE_CLUSTERED_SQL = "SELECT * FROM order_lines"
 SURROGATE_KEYS_SQL = """
 SELECT customerid, CAST(row_number() OVER (ORDER BY customerid) AS BIGINT) AS id
 FROM (SELECT DISTINCT customerid FROM buyers WHERE customerid IS NOT NULL)"""
+
+VALIDATE_SOURCE_INTEGRITY_SQL = (
+    CHECK_DOMAINS_SQL + "\nUNION ALL " + CHECK_RULES_SQL + "\nUNION ALL " +
+    "\nUNION ALL ".join(
+        f"SELECT '{t}', 'key {','.join(k)}', CAST(coalesce((SELECT sum(rowcount) FROM ({_key_sql(t, k)})), 0) AS BIGINT)"
+        for t, k in PRIMARY_KEYS) + "\nUNION ALL " +
+    "\nUNION ALL ".join(
+        f"SELECT '{c}', '{cc} -> {p}.{pc}', CAST(count(*) AS BIGINT) FROM {c} "
+        f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
+        for c, cc, p, pc in FOREIGN_KEYS))

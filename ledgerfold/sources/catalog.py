@@ -34,6 +34,12 @@ def insert_select(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.mode("append").insertInto(table)
 
 
+def insert_values(spark: SparkSession, table: str, rows: list[tuple]) -> None:
+    """Append literal rows (text may span lines) to an existing catalog table."""
+    target = spark.table(table)
+    spark.createDataFrame(rows, target.schema).write.mode("append").insertInto(table)
+
+
 def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int | None = None) -> None:
     """Store rows in key order: files hold disjoint, ascending key ranges and
     rows inside each file are sorted, so readers can skip files by key range

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,8 +42,12 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
             .select("file", "_path", (F.col("_idx") - F.col("_first") + F.col("_before") + 1).alias("lineno"), "value"))
 
 
-def decode_lines(raw: DataFrame) -> DataFrame:
-    """Decode each file as UTF-8, or as Latin-1 when any of its lines is not valid UTF-8."""
+def decode_lines(raw: DataFrame, encoding: str | None = None) -> DataFrame:
+    """Decode each file as UTF-8, or as Latin-1 when any of its lines is not
+    valid UTF-8; with ``encoding`` every file is decoded with that charset."""
+    if encoding is not None:
+        text = F.decode(F.col("value").cast("binary"), encoding)
+        return raw.select("file", "_path", "lineno", text.alias("value"))
     per_file = raw.groupBy("_path").agg(F.bool_and(F.is_valid_utf8("value")).alias("_utf8"))
     text = F.when(F.col("_utf8"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
     return raw.join(per_file, "_path").select("file", "_path", "lineno", text.alias("value"))
@@ -55,9 +59,9 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select("file", "_path", "lineno", stripped.alias("line")).where(F.col("line") != "")
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_export_lines(spark: SparkSession, path: str, encoding: str | None = None) -> DataFrame:
     """Clean, decoded lines of every file under ``path``: file, lineno, line."""
-    return clean_lines(decode_lines(read_raw_lines(spark, path))).drop("_path")
+    return clean_lines(decode_lines(read_raw_lines(spark, path), encoding)).drop("_path")
 
 
 def parse_fields(lines: DataFrame, schema: T.StructType, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
@@ -86,6 +90,31 @@ def parse_fields(lines: DataFrame, schema: T.StructType, sep: str = "\t") -> tup
     return rows, rejects
 
 
-def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t") -> tuple[DataFrame, DataFrame]:
-    """Headerless delimited files under ``path`` as typed rows, plus rejected lines."""
-    return parse_fields(read_export_lines(spark, path), schema, sep)
+def load_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "\t",
+                   encoding: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Headerless delimited files under ``path`` as typed rows, plus rejected lines.
+
+    ``encoding`` (for example "ISO-8859-1") forces one charset; by default
+    each file is detected as UTF-8 or Latin-1.
+    """
+    return parse_fields(read_export_lines(spark, path, encoding), schema, sep)
+
+
+def apply_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Column] | None = None) -> DataFrame:
+    """Complete ``df`` to ``schema``: a column the input lacks gets its default
+    (or NULL); a column that is present keeps its values, NULL included."""
+    defaults = defaults or {}
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def audit_defaults(load_time: str | None = None) -> dict[str, Column]:
+    """Defaults of the audit columns: modification time (the load time, or
+    now) and a random row identifier."""
+    now = F.lit(load_time).cast("timestamp_ntz") if load_time else F.localtimestamp()
+    return {"modifieddate": now, "rowguid": F.expr("uuid()")}

@@ -95,3 +95,25 @@ def test_filters_reach_the_scan(spark, sf_small):
     wh = W.warehouse_for(spark, sf_small)
     plan = _plan(reports.products_in_week(wh))
     assert "GreaterThanOrEqual(dateid" in plan and "LessThanOrEqual(dateid" in plan
+
+
+def test_defaults_and_depth(spark):
+    from ledgerfold.functions.hierarchy import path_depth
+    from ledgerfold.sources.delimited import apply_defaults, audit_defaults
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("note", T.StringType()),
+                           T.StructField("modifieddate", T.TimestampNTZType()), T.StructField("rowguid", T.StringType())])
+    # made-up rows: one explicit NULL note must stay NULL
+    df = spark.createDataFrame([(1, None), (2, "x")], "id int, note string")
+    out = apply_defaults(df, schema, audit_defaults("2019-01-01 00:00:00")).collect()
+    assert [r.note for r in out] == [None, "x"]
+    assert all(str(r.modifieddate) == "2019-01-01 00:00:00" for r in out)
+    assert len({r.rowguid for r in out}) == 2
+    paths = spark.createDataFrame([("/",), ("/2/1/",), ("/1.1/",)], "p string")
+    assert [r.d for r in paths.select(path_depth("p").alias("d")).collect()] == [0, 2, 2]
+
+
+def test_forced_encoding(spark, scratch):
+    # made-up file in Latin-1 whose bytes also happen to be valid UTF-8
+    _write(f"{scratch}/e/a.tsv", "1\tÃ©\n".encode("latin-1"))
+    assert read_export_lines(spark, f"{scratch}/e").first().line == "1\té"
+    assert read_export_lines(spark, f"{scratch}/e", "ISO-8859-1").first().line == "1\tÃ©"
