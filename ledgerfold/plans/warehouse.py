@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import sys
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,21 +149,47 @@ def _calendar_span(src: Source, start: dt.date, end: dt.date) -> tuple[dt.date,
     return dt.date(lo.year, 1, 1) if lo < start else lo, dt.date(hi.year, 12, 31) if hi > end else hi
 
 
+def run_in_order(steps: dict[str, tuple[tuple[str, ...], object]], workers: int = 4) -> dict[str, DataFrame]:
+    """Run named steps as soon as the steps they depend on are done.
+
+    ``steps`` maps a name to (dependencies, fn); fn receives the results so
+    far and returns a DataFrame. Independent steps run in driver threads at
+    the same time, so their Spark jobs share the cluster instead of queueing.
+    """
+    done: dict[str, DataFrame] = {}
+    pending = dict(steps)
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        running = {}
+        while pending or running:
+            for name, (deps, fn) in list(pending.items()):
+                if all(d in done for d in deps):
+                    running[pool.submit(fn, dict(done))] = name
+                    del pending[name]
+            if not running:
+                raise ValueError(f"unresolvable steps: {sorted(pending)}")
+            finished, _ = wait(running, return_when=FIRST_COMPLETED)
+            for future in finished:
+                done[running.pop(future)] = future.result()
+    return done
+
+
 def build_dimensions(spark: SparkSession, src: Source, save, start: dt.date = CALENDAR_START,
                      end: dt.date = CALENDAR_END, as_of: dt.datetime = D.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Build and store every dimension through ``save(name, df)``, in dependency order."""
-    stored: dict[str, DataFrame] = {}
-    stored["year"] = save("year", D.dim_year(spark, start.year, end.year))
-    stored["datet"] = save("datet", D.dim_date(spark, start, end))
-    stored["currency"] = save("currency", D.dim_currency(src))
-    stored["shipmethod"] = save("shipmethod", D.dim_shipmethod(src))
-    stored["country"] = save("country", D.dim_country(src))
-    stored["city"] = save("city", D.dim_city(src, stored["country"]))
-    stored["salesperson"] = save("salesperson", D.dim_salesperson(src, stored["country"]))
-    stored["customer"] = save("customer", D.dim_customer(src, stored["salesperson"]))
-    stored["category"] = save("category", D.dim_category(src))
-    stored["product"] = save("product", D.dim_product(src, stored["category"], as_of))
-    return stored
+    """Build and store every dimension through ``save(name, df)``, each after those it refers to."""
+    steps = {
+        "year": ((), lambda d: save("year", D.dim_year(spark, start.year, end.year))),
+        "datet": ((), lambda d: save("datet", D.dim_date(spark, start, end))),
+        "currency": ((), lambda d: save("currency", D.dim_currency(src))),
+        "shipmethod": ((), lambda d: save("shipmethod", D.dim_shipmethod(src))),
+        "country": ((), lambda d: save("country", D.dim_country(src))),
+        "category": ((), lambda d: save("category", D.dim_category(src))),
+        "city": (("country",), lambda d: save("city", D.dim_city(src, d["country"]))),
+        "salesperson": (("country",), lambda d: save("salesperson", D.dim_salesperson(src, d["country"]))),
+        "customer": (("salesperson",), lambda d: save("customer", D.dim_customer(src, d["salesperson"]))),
+        "product": (("category",), lambda d: save("product", D.dim_product(src, d["category"], as_of))),
+    }
+    done = run_in_order(steps)
+    return {name: done[name] for name in DIMENSION_TABLES}
 
 
 def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
@@ -182,9 +209,13 @@ def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
 
     stored = build_dimensions(spark, src, save, start, end, as_of)
     sale = stored[FACT_TABLE] = save(FACT_TABLE, fact_sale_table(src, stored, start), sort_by=["dateid"])
-    stored["salebyyearandcategory"] = save("salebyyearandcategory",
-                                           agg_by_year_category_table(sale, stored["datet"], stored["product"]))
-    stored["salebycountry"] = save("salebycountry", agg_by_country_table(sale, stored["city"]), sort_by=["dateid"])
+    aggregates = run_in_order({
+        "salebyyearandcategory": ((), lambda d: save(
+            "salebyyearandcategory", agg_by_year_category_table(sale, stored["datet"], stored["product"]))),
+        "salebycountry": ((), lambda d: save(
+            "salebycountry", agg_by_country_table(sale, stored["city"]), sort_by=["dateid"])),
+    })
+    stored.update(aggregates)
     return Warehouse(spark, database, stored, start)
 
 
