@@ -114,7 +114,7 @@ def run_apply_product_versions(spark: SparkSession, sf_dir: str, as_of: dt.datet
     first = D.dim_product(src, category, as_of)
     updated = apply_product_versions(src, first, category)
     path = run_folder(spark, "product_versions", input_tag(sf_dir))
-    updated.write.mode("overwrite").parquet(path)
+    updated.write.mode("errorifexists").parquet(path)
     return product_versions_view(spark.read.parquet(path), category)
 
 
@@ -147,7 +147,7 @@ def run_overwrite_customers(spark: SparkSession, sf_dir: str, cut: dt.datetime =
     old = D.dim_customer(before, salesperson)
     updated = overwrite_customers(src, old, salesperson)
     path = run_folder(spark, "customers", input_tag(sf_dir))
-    updated.write.mode("overwrite").parquet(path)
+    updated.write.mode("errorifexists").parquet(path)
     sp = salesperson.select("salespersonid", F.col("name").alias("salesperson"))
     return (spark.read.parquet(path).join(sp, "salespersonid", "left")
             .select("exid", "name", "store", "salesperson"))

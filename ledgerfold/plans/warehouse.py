@@ -237,25 +237,26 @@ def _build_revision() -> str:
     return h.hexdigest()[:10]
 
 
-def _marker(spark: SparkSession, sf_dir: str) -> str:
-    return workspace(spark, "warehouse", input_tag(sf_dir),
-                     f"complete-{input_fingerprint(sf_dir)}-{_build_revision()}")
+def _marker_name(sf_dir: str) -> str:
+    return f"complete-{input_fingerprint(sf_dir)}-{_build_revision()}"
 
 
 def _record(wh: Warehouse, sf_dir: str, root: str) -> None:
-    """Note a finished build next to the stored tables, so later sessions reuse it."""
-    rows = [(name, f"{root}/{name}", wh.calendar_start.isoformat()) for name in WAREHOUSE_TABLES]
-    (wh.spark.createDataFrame(rows, "tablename string, path string, calendar_start string")
-     .coalesce(1).write.mode("overwrite").json(_marker(wh.spark, sf_dir)))
+    """Note a finished build inside its run folder, so later sessions reuse it."""
+    rows = [(root, name, f"{root}/{name}", wh.calendar_start.isoformat()) for name in WAREHOUSE_TABLES]
+    (wh.spark.createDataFrame(rows, "run string, tablename string, path string, calendar_start string")
+     .coalesce(1).write.mode("errorifexists").json(f"{root}/{_marker_name(sf_dir)}"))
 
 
 def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
-    """The last finished build of unchanged inputs, registered in this session's catalog."""
+    """The latest finished build of unchanged inputs, registered in this session's catalog."""
+    pattern = workspace(spark, "warehouse", input_tag(sf_dir), "run-*", _marker_name(sf_dir))
     try:
-        rows = spark.read.schema("tablename string, path string, calendar_start string").json(
-            _marker(spark, sf_dir)).collect()  # one row per warehouse table
+        marks = spark.read.schema("run string, tablename string, path string, calendar_start string").json(pattern)
+        latest = marks.agg(F.max("run")).first()[0]
     except AnalysisException:
         return None
+    rows = marks.where(F.col("run") == latest).collect()  # one row per warehouse table
     if sorted(r.tablename for r in rows) != sorted(WAREHOUSE_TABLES):
         return None
     database = warehouse_database(sf_dir)

@@ -24,7 +24,7 @@ def save_table(df: DataFrame, database: str, name: str, path: str,
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
+    df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
     return spark.table(f"{database}.{name}")
 
 
@@ -48,4 +48,4 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int |
     order = [F.col(k).asc_nulls_first() for k in keys]
     (df.repartitionByRange(n, *order)
        .sortWithinPartitions(*order)
-       .write.mode("overwrite").parquet(path))
+       .write.mode("errorifexists").parquet(path))
