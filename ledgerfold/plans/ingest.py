@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerfold.plans.steps import run_in_order
 from ledgerfold.sources.catalog import save_table
 from ledgerfold.sources.delimited import load_delimited
 from ledgerfold.sources.schemas import OPERATIONAL_SCHEMAS
@@ -24,11 +25,14 @@ def ingest_exports(spark: SparkSession, export_root: str, database: str, root: s
     """
     schemas = schemas or OPERATIONAL_SCHEMAS
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
-    stored: dict[str, DataFrame] = {}
-    rejects = []
-    for name, schema in schemas.items():
+    rejects: dict[str, DataFrame] = {}
+
+    def load(name: str, schema: T.StructType) -> DataFrame:
         rows, bad = load_delimited(spark, f"{export_root}/{name}", schema)
-        stored[name] = save_table(rows, database, name, f"{root}/{name}")
-        rejects.append(bad.select(F.lit(name).alias("tablename"), "*"))
-    save_table(reduce(lambda a, b: a.unionByName(b), rejects), database, "rejected_lines", f"{root}/rejected_lines")
+        rejects[name] = bad.select(F.lit(name).alias("tablename"), "*")
+        return save_table(rows, database, name, f"{root}/{name}")
+
+    stored = run_in_order({name: ((), lambda done, n=name, s=schema: load(n, s)) for name, schema in schemas.items()})
+    save_table(reduce(lambda a, b: a.unionByName(b), [rejects[n] for n in schemas]), database, "rejected_lines",
+               f"{root}/rejected_lines")
     return stored

@@ -155,13 +155,18 @@ def top_salespeople_cumulative(wh: Warehouse, k: int = 3) -> DataFrame:
 
 
 def top_city_moving_sum(wh: Warehouse, preceding: int = 3) -> DataFrame:
-    """Monthly revenue of the top city and its moving total over the last months with sales."""
+    """Monthly revenue of the top city and its moving total over the last months with sales.
+
+    The city is a label; every city member carrying the top label counts.
+    """
     per_city = (wh.salebyyearandcategory.where(F.col("cityid").isNotNull())
-                .groupBy("cityid").agg(F.sum("revenue").alias("tot"))
-                .join(wh.city.select("cityid", "name"), "cityid", "left"))
-    top = per_city.orderBy(F.col("tot").desc_nulls_last(), F.col("name")).limit(1).select("cityid", F.col("name").alias("city"))
+                .groupBy("cityid").agg(F.sum("revenue").alias("r"))
+                .join(wh.city.select("cityid", "name"), "cityid", "left")
+                .groupBy("name").agg(F.sum("r").alias("tot")))
+    top = per_city.orderBy(F.col("tot").desc_nulls_last(), F.col("name")).limit(1).select(F.col("name").alias("city"))
+    members = wh.city.join(F.broadcast(top), wh.city["name"] == top["city"], "inner").select("cityid", "city")  # one label
     monthly = (wh.sale.where(F.col("revenue").isNotNull())
-               .join(F.broadcast(top), "cityid", "inner")  # one row
+               .join(members, "cityid", "inner")
                .groupBy("dateid", "city").agg(F.sum("revenue").alias("r"))
                .join(_days(wh), "dateid", "left")
                .groupBy("month", "city").agg(F.sum("r").cast(MONEY).alias("monthlyrevenue")))
@@ -353,9 +358,10 @@ def cities_with_bulk_day(wh: Warehouse, product: str | None = None, year: int =
     per_day = (wh.sale.where(_year_range(wh, year) & F.col("cityid").isNotNull())
                .join(keys, "productid", "left_semi")
                .groupBy("dateid", "cityid").agg(F.sum("quantity").alias("q"))
+               .join(wh.city.select("cityid", F.col("name").alias("city")), "cityid", "inner")
+               .groupBy("dateid", "city").agg(F.sum("q").alias("q"))
                .where(F.col("q") >= min_qty))
-    return (per_day.join(wh.city.select("cityid", F.col("name").alias("city")), "cityid", "inner")
-            .select("city").distinct().orderBy("city"))
+    return per_day.select("city").distinct().orderBy("city")
 
 
 def top_products_of_top_stores(wh: Warehouse, stores: int = 4, products: int = 4) -> DataFrame:

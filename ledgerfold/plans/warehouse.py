@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import sys
-from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerfold.functions.calendar import CALENDAR_END, CALENDAR_START
 from ledgerfold.functions.money import MONEY, PRICE_SUM, line_revenue, round_money
 from ledgerfold.plans import dimensions as D
+from ledgerfold.plans.steps import run_in_order
 from ledgerfold.session import input_fingerprint, input_tag, run_folder, workspace
 from ledgerfold.sources.catalog import recreate_database, save_table
 from ledgerfold.sources.tables import Source
@@ -149,30 +149,6 @@ def _calendar_span(src: Source, start: dt.date, end: dt.date) -> tuple[dt.date,
     return dt.date(lo.year, 1, 1) if lo < start else lo, dt.date(hi.year, 12, 31) if hi > end else hi
 
 
-def run_in_order(steps: dict[str, tuple[tuple[str, ...], object]], workers: int = 4) -> dict[str, DataFrame]:
-    """Run named steps as soon as the steps they depend on are done.
-
-    ``steps`` maps a name to (dependencies, fn); fn receives the results so
-    far and returns a DataFrame. Independent steps run in driver threads at
-    the same time, so their Spark jobs share the cluster instead of queueing.
-    """
-    done: dict[str, DataFrame] = {}
-    pending = dict(steps)
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        running = {}
-        while pending or running:
-            for name, (deps, fn) in list(pending.items()):
-                if all(d in done for d in deps):
-                    running[pool.submit(fn, dict(done))] = name
-                    del pending[name]
-            if not running:
-                raise ValueError(f"unresolvable steps: {sorted(pending)}")
-            finished, _ = wait(running, return_when=FIRST_COMPLETED)
-            for future in finished:
-                done[running.pop(future)] = future.result()
-    return done
-
-
 def build_dimensions(spark: SparkSession, src: Source, save, start: dt.date = CALENDAR_START,
                      end: dt.date = CALENDAR_END, as_of: dt.datetime = D.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Build and store every dimension through ``save(name, df)``, each after those it refers to."""
