@@ -51,9 +51,14 @@ def _country_key(wh: Warehouse, country: str) -> DataFrame:
 
 
 def _year_range(wh: Warehouse, year: int):
+    """Fact rows of one year: the day-key range, plus the year key where the
+    fact is stored by year (whole folders of other years are skipped)."""
     lo = date_key(F.lit(dt.date(year, 1, 1)), wh.calendar_start)
     hi = date_key(F.lit(dt.date(year, 12, 31)), wh.calendar_start)
-    return F.col("dateid").between(lo, hi)
+    cond = F.col("dateid").between(lo, hi)
+    if "yearid" in wh.sale.columns:
+        cond = cond & (F.col("yearid") == F.lit(year - wh.calendar_start.year + 1))
+    return cond
 
 
 def _product_names(wh: Warehouse) -> DataFrame:

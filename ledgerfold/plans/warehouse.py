@@ -105,6 +105,12 @@ def fact_sale_table(src: Source, dims: dict[str, DataFrame], calendar_start: dt.
                     revenue.alias("revenue"))
 
 
+def year_key(dateid, calendar_start: dt.date = CALENDAR_START):
+    """The dim_year key of a dim_date key: years counted from the calendar's first year."""
+    day = F.date_add(F.lit(calendar_start), (dateid - 1).cast("int"))
+    return (F.year(day) - calendar_start.year + 1).cast("long")
+
+
 def _measures():
     return [F.sum("quantity").cast("long").alias("quantity"),
             F.sum("price").cast(PRICE_SUM).alias("price"),
@@ -112,11 +118,16 @@ def _measures():
 
 
 def agg_by_year_category_table(sale: DataFrame, datet: DataFrame, product: DataFrame) -> DataFrame:
-    """Sales summed by year, customer, currency, ship method, category and city (lines with a product)."""
-    days = datet.select("dateid", "yearid")
+    """Sales summed by year, customer, currency, ship method, category and city (lines with a product).
+
+    A fact stored by year already carries its year key; otherwise the day
+    key is mapped through the calendar.
+    """
     prods = product.select(F.col("productid"), "categoryid")
-    return (sale.where(F.col("productid").isNotNull())
-            .join(days, "dateid", "left")
+    lines = sale.where(F.col("productid").isNotNull())
+    if "yearid" not in sale.columns:
+        lines = lines.join(datet.select("dateid", "yearid"), "dateid", "left")
+    return (lines
             .join(prods, "productid", "left")
             .groupBy("yearid", "customerid", "currencyid", "shipmethodid", "categoryid", "cityid")
             .agg(*_measures()))
@@ -184,7 +195,9 @@ def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
         return save_table(df, database, name, f"{root}/{name}", sort_by)
 
     stored = build_dimensions(spark, src, save, start, end, as_of)
-    sale = stored[FACT_TABLE] = save(FACT_TABLE, fact_sale_table(src, stored, start), sort_by=["dateid"])
+    fact = fact_sale_table(src, stored, start).withColumn("yearid", year_key(F.col("dateid"), start))
+    sale = stored[FACT_TABLE] = save_table(fact, database, FACT_TABLE, f"{root}/{FACT_TABLE}",
+                                           sort_by=["dateid"], partition_by=["yearid"])
     aggregates = run_in_order({
         "salebyyearandcategory": ((), lambda d: save(
             "salebyyearandcategory", agg_by_year_category_table(sale, stored["datet"], stored["product"]))),

@@ -17,14 +17,22 @@ def recreate_database(spark: SparkSession, database: str, location: str) -> None
 
 
 def save_table(df: DataFrame, database: str, name: str, path: str,
-               sort_by: list[str] | None = None) -> DataFrame:
+               sort_by: list[str] | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, register it as ``database.name``
-    (replacing an earlier entry) and return the stored table."""
+    (replacing an earlier entry) and return the stored table.
+
+    ``partition_by`` stores one folder per value, so filters on those
+    columns skip whole folders; ``sort_by`` orders rows inside each file so
+    Parquet statistics skip row groups.
+    """
     spark = df.sparkSession
     if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
+        df = df.sortWithinPartitions(*((partition_by or []) + sort_by))
     spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-    df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(f"{database}.{name}")
+    writer = df.write.mode("errorifexists").format("parquet").option("path", path)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(f"{database}.{name}")
     return spark.table(f"{database}.{name}")
 
 
