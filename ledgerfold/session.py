@@ -81,3 +81,19 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder for the output of one run of a job."""
     token = hashlib.sha1(os.urandom(16)).hexdigest()[:12]
     return workspace(spark, *parts, f"run-{token}")
+
+
+def sizing_conf(input_bytes: int, total_cores: int, target_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to an input: file splits and shuffle partitions of about
+    ``target_bytes`` (never fewer than two per core), with adaptive execution
+    free to coalesce small partitions and to split any partition four times
+    the target, such as those of a buyer holding a large share of the orders."""
+    partitions = max(2 * total_cores, -(-input_bytes // target_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
