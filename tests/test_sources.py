@@ -117,3 +117,12 @@ def test_forced_encoding(spark, scratch):
     _write(f"{scratch}/e/a.tsv", "1\tÃ©\n".encode("latin-1"))
     assert read_export_lines(spark, f"{scratch}/e").first().line == "1\té"
     assert read_export_lines(spark, f"{scratch}/e", "ISO-8859-1").first().line == "1\tÃ©"
+
+
+def test_sizing_conf():
+    from ledgerfold.session import sizing_conf
+    small = sizing_conf(10 << 20, total_cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = sizing_conf(100 << 40, total_cores=8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
