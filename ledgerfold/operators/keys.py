@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerfold.session import checkpoint_root
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -25,6 +27,7 @@ def dense_keys(df: DataFrame, order_cols: list[str], id_col: str = "id",
     when executors are lost and tasks rerun.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     tagged = (df.repartitionByRange(n, *order)

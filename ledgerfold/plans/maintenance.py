@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.calendar import ntz
 from ledgerfold.plans import dimensions as D
 from ledgerfold.operators.keys import dense_keys
-from ledgerfold.session import input_tag, run_folder
+from ledgerfold.session import checkpoint_root, input_tag, run_folder
 from ledgerfold.sources.tables import Source
 
 
@@ -109,6 +109,7 @@ def product_versions_view(product: DataFrame, category: DataFrame) -> DataFrame:
 
 def run_apply_product_versions(spark: SparkSession, sf_dir: str, as_of: dt.datetime = D.DEFAULT_AS_OF) -> DataFrame:
     """Versioned product dimension after applying the product change feed; written to a new location."""
+    checkpoint_root(spark)
     src = Source(spark, sf_dir)
     category = D.dim_category(src).checkpoint()
     first = D.dim_product(src, category, as_of)
@@ -140,6 +141,7 @@ DEFAULT_CUT = dt.datetime(2021, 1, 1)
 
 def run_overwrite_customers(spark: SparkSession, sf_dir: str, cut: dt.datetime = DEFAULT_CUT) -> DataFrame:
     """Customer dimension built from accounts before ``cut``, then overwritten with later changes."""
+    checkpoint_root(spark)
     src = Source(spark, sf_dir)
     country = D.dim_country(src)
     salesperson = D.dim_salesperson(src, country).checkpoint()

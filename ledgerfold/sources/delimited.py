@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerfold.session import checkpoint_root
+
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -28,6 +30,7 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     The numbered lines are checkpointed so the offsets and the numbering
     come from one materialisation.
     """
+    checkpoint_root(spark)
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select("value", F.col("_metadata.file_name").alias("file"),
                    F.col("_metadata.file_path").alias("_path"),
