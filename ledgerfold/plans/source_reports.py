@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerfold.functions.calendar import ntz
 from ledgerfold.functions.money import line_revenue, round_money
 from ledgerfold.plans.dimensions import full_name
-from ledgerfold.sources.tables import Source
+from ledgerfold.sources.tables import Source, orders_with_lines
 
 DEFAULT_CATEGORY = "Cycles"
 
@@ -33,8 +33,7 @@ def source_lines(src: Source, keep_orders_without_lines: bool = False) -> DataFr
                           "shipmethodid", "currencyrateid")
     lines = src.lines.select("salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
     rates = src.rate_quotes.select(F.col("currencyrateid").alias("_rid"), "tocurrencycode", "averagerate")
-    how = "left" if keep_orders_without_lines else "inner"
-    joined = (h.join(lines, "salesorderid", how)
+    joined = (orders_with_lines(h, lines, keep_orders_without_lines)
               .join(rates, F.col("currencyrateid") == F.col("_rid"), "left"))
     return joined.select(
         "salesorderid", "orderdate", F.year("orderdate").alias("year"), "customerid", "territoryid",

@@ -7,9 +7,10 @@ Plan shape of the fact, chosen for large inputs:
   the lines. Small code tables join by broadcast when Spark's size checks
   allow it; buyers and addresses grow with the data and join by shuffle,
   with adaptive execution splitting the partitions of very busy buyers.
-* The headers are then collapsed to one row per order and joined to the
-  lines, which were hash-partitioned by order once; that single shuffle of
-  the largest table serves both their de-duplication and the join.
+* The headers are then collapsed to one row per order and meet the lines
+  in an inner join that adaptive execution may split on either side, so an
+  order with a huge number of lines is spread over many tasks; orders
+  without lines are added through an anti join on the lines' order ids.
 * Measures are exact decimals rounded once per line.
 """
 
@@ -30,7 +31,7 @@ from ledgerfold.plans import dimensions as D
 from ledgerfold.plans.steps import run_in_order
 from ledgerfold.session import input_fingerprint, input_tag, run_folder, workspace
 from ledgerfold.sources.catalog import recreate_database, save_table
-from ledgerfold.sources.tables import Source
+from ledgerfold.sources.tables import Source, orders_with_lines
 
 # Warehouse tables in the order they are written: dimensions, fact, aggregates.
 DIMENSION_TABLES = ("year", "datet", "currency", "shipmethod", "country", "city",
@@ -95,7 +96,7 @@ def fact_sale_table(src: Source, dims: dict[str, DataFrame], calendar_start: dt.
                              "unitprice", "unitpricediscount")
     prod = (dims["product"].where(F.col("tots").isNull())
             .select(F.col("exid").alias("_pexid"), F.col("productid").alias("productkey")))
-    f = (orders.join(lines, "salesorderid", "left")
+    f = (orders_with_lines(orders, lines, keep_orders_without_lines=True)
          .join(prod, F.col("productid") == F.col("_pexid"), "left"))
     revenue = round_money(line_revenue("unitprice", "unitpricediscount", "orderqty", "averagerate"))
     return f.select("salesorderid", "salesorderdetailid", "dateid", "customerid", "currencyid",

@@ -50,15 +50,12 @@ class Source:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Order lines, exported copies collapsed.
+        """Order lines, exported copies collapsed by line id.
 
-        Hash-partitioned by ``salesorderid`` first: that partitioning already
-        satisfies the de-duplication on (order, line) and the later join to
-        the order, so the largest table crosses the network only once.
+        The de-duplication combines copies map-side, so even a line exported
+        a huge number of times collapses before any exchange.
         """
-        return (self.table("order_lines")
-                .repartition("salesorderid")
-                .dropDuplicates(["salesorderid", "salesorderdetailid"]))
+        return self.table("order_lines").dropDuplicates(["salesorderdetailid"])
 
     @cached_property
     def current_buyers(self) -> DataFrame:
@@ -69,6 +66,22 @@ class Source:
         return b.groupBy("customerid").agg(latest).select("customerid", "v.*")
 
 
+def orders_with_lines(orders: DataFrame, lines: DataFrame, keep_orders_without_lines: bool) -> DataFrame:
+    """Orders joined to their lines; optionally one row (NULL line columns)
+    per order without lines.
+
+    The lines meet their orders in an inner join, whose partitions adaptive
+    execution can split on either side, so an order with a huge number of
+    lines does not end up in one task. Orders without lines come from an
+    anti join against the distinct order ids of the lines.
+    """
+    matched = orders.join(lines, "salesorderid", "inner")
+    if not keep_orders_without_lines:
+        return matched
+    lonely = orders.join(lines.select("salesorderid").distinct(), "salesorderid", "left_anti")
+    return matched.unionByName(lonely, allowMissingColumns=True)
+
+
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
     """Collapse rows that are copies of each other on ``keys``."""
     return df.dropDuplicates(keys)
