@@ -253,9 +253,14 @@ def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     tables = {}
     for r in rows:
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{r.tablename}")
-        spark.catalog.createTable(f"{database}.{r.tablename}", path=r.path, source="parquet")
-        tables[r.tablename] = spark.table(f"{database}.{r.tablename}")
+        name = f"{database}.{r.tablename}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        tables[r.tablename] = spark.read.parquet(r.path)
+        if r.tablename == FACT_TABLE:
+            spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{r.path}'")
+            spark.catalog.recoverPartitions(name)
+        else:
+            spark.catalog.createTable(name, path=r.path, source="parquet")
     return Warehouse(spark, database, tables, dt.date.fromisoformat(rows[0].calendar_start))
 
 

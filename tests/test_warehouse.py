@@ -91,3 +91,14 @@ def test_rebuild_is_repeatable(spark, sf_small):
     second = {r.tablename: r.rowcount for r in W.build_sales_warehouse(spark, sf_small).collect()}
     assert first == second
     assert list(first) == list(W.WAREHOUSE_TABLES)
+
+
+def test_reuse_in_a_later_session(spark, sf_small):
+    first = W.warehouse_for(spark, sf_small)
+    W._BUILT.clear()
+    again = W.warehouse_for(spark, sf_small)
+    for name in W.WAREHOUSE_TABLES:
+        assert again.tables[name].count() == first.tables[name].count(), name
+    stored = spark.table(f"{again.database}.sale")
+    assert stored.count() == first.sale.count()
+    assert set(again.sale.columns) == set(first.sale.columns)
