@@ -80,7 +80,7 @@ def slice_sales(wh: Warehouse, by: list[str], where: dict[str, object] | None =
     out = cells.groupBy(*by).agg(*[F.sum(m).cast(MEASURES[m][1]).alias(m) for m in measures])
     if having is not None:
         out = out.where(having)
-    return out.orderBy(*by) if by else out
+    return out.orderBy(*[F.col(c).asc_nulls_last() for c in by]) if by else out
 
 
 def run_slice_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -89,6 +89,13 @@ def run_slice_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
                        measures=["quantity", "revenue"], having=F.col("revenue") > 0)
 
 
+def run_revenue_by_seller_country_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue and units per year by the country of the store's salesperson
+    (the seller country), the second role the country dimension plays."""
+    return slice_sales(warehouse_for(spark, sf_dir), by=["seller_country", "year"],
+                       measures=["quantity", "revenue"])
+
+
 def profile_cube(wh: Warehouse) -> DataFrame:
     """Fact count, dimension cardinalities, possible cells and sparsity."""
     counts = {

@@ -69,6 +69,8 @@ def test_profile_and_slice(spark, folder):
     oracle.assert_same(cube.run_profile_cube(spark, folder), con, cube_sql.PROFILE_CUBE_SQL)
     oracle.assert_same(cube.run_slice_sales(spark, folder), con, cube_sql.SLICE_SALES_SQL)
     oracle.assert_same(reconcile.run_reconcile_reports(spark, folder), con, cube_sql.RECONCILE_REPORTS_SQL)
+    oracle.assert_same(cube.run_revenue_by_seller_country_year(spark, folder), con,
+                       cube_sql.REVENUE_BY_SELLER_COUNTRY_YEAR_SQL, ordered=True)
 
 
 def test_approx_profile_within_bounds(spark, folder):
