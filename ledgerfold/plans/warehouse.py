@@ -8,9 +8,9 @@ Plan shape of the fact, chosen for large inputs:
   allow it; buyers and addresses grow with the data and join by shuffle,
   with adaptive execution splitting the partitions of very busy buyers.
 * The headers are then collapsed to one row per order and meet the lines
-  in an inner join that adaptive execution may split on either side, so an
+  in one inner join that adaptive execution may split on either side, so an
   order with a huge number of lines is spread over many tasks; orders
-  without lines are added through an anti join on the lines' order ids.
+  without lines are found from order ids alone and join as placeholder lines.
 * Measures are exact decimals rounded once per line.
 """
 
@@ -96,7 +96,8 @@ def fact_sale_table(src: Source, dims: dict[str, DataFrame], calendar_start: dt.
                              "unitprice", "unitpricediscount")
     prod = (dims["product"].where(F.col("tots").isNull())
             .select(F.col("exid").alias("_pexid"), F.col("productid").alias("productkey")))
-    f = (orders_with_lines(orders, lines, keep_orders_without_lines=True)
+    order_ids = src.order_headers.select("salesorderid")
+    f = (orders_with_lines(orders, lines, keep_orders_without_lines=True, order_ids=order_ids)
          .join(prod, F.col("productid") == F.col("_pexid"), "left"))
     revenue = round_money(line_revenue("unitprice", "unitpricediscount", "orderqty", "averagerate"))
     return f.select("salesorderid", "salesorderdetailid", "dateid", "customerid", "currencyid",

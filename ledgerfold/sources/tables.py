@@ -66,20 +66,23 @@ class Source:
         return b.groupBy("customerid").agg(latest).select("customerid", "v.*")
 
 
-def orders_with_lines(orders: DataFrame, lines: DataFrame, keep_orders_without_lines: bool) -> DataFrame:
+def orders_with_lines(orders: DataFrame, lines: DataFrame, keep_orders_without_lines: bool,
+                      order_ids: DataFrame | None = None) -> DataFrame:
     """Orders joined to their lines; optionally one row (NULL line columns)
     per order without lines.
 
-    The lines meet their orders in an inner join, whose partitions adaptive
+    There is exactly one join, an inner join, whose partitions adaptive
     execution can split on either side, so an order with a huge number of
-    lines does not end up in one task. Orders without lines come from an
-    anti join against the distinct order ids of the lines.
+    lines does not end up in one task. Orders without lines are found from
+    order ids alone (``order_ids``, for example one column of the headers)
+    and enter the join as placeholder line rows, so ``orders`` is computed
+    once.
     """
-    matched = orders.join(lines, "salesorderid", "inner")
-    if not keep_orders_without_lines:
-        return matched
-    lonely = orders.join(lines.select("salesorderid").distinct(), "salesorderid", "left_anti")
-    return matched.unionByName(lonely, allowMissingColumns=True)
+    if keep_orders_without_lines:
+        ids = (order_ids if order_ids is not None else orders).select("salesorderid").distinct()
+        lonely = ids.join(lines.select("salesorderid").distinct(), "salesorderid", "left_anti")
+        lines = lines.unionByName(lonely, allowMissingColumns=True)
+    return orders.join(lines, "salesorderid", "inner")
 
 
 def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
