@@ -21,16 +21,18 @@ def dense_keys(df: DataFrame, order_cols: list[str], id_col: str = "id",
                partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = 1..n in ascending order of ``order_cols`` (nulls first).
 
-    ``df`` must hold one row per value of ``order_cols``. The numbered rows are
+    ``df`` must hold one row per value of ``order_cols``. Without
+    ``partitions`` adaptive execution sizes the ranges from the data
+    (coalesced ranges stay in order). The numbered rows are
     checkpointed to the session's checkpoint folder once, so the partition
     sizes and the numbering always come from the same materialisation, also
     when executors are lost and tasks rerun.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    tagged = (df.repartitionByRange(n, *order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id().cast("long"))
               .withColumn("_mid", F.monotonically_increasing_id()))

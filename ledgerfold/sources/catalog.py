@@ -52,8 +52,7 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int |
     """Store rows in key order: files hold disjoint, ascending key ranges and
     rows inside each file are sorted, so readers can skip files by key range
     through the Parquet min/max statistics."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(k).asc_nulls_first() for k in keys]
-    (df.repartitionByRange(n, *order)
-       .sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    (ranged.sortWithinPartitions(*order)
        .write.mode("errorifexists").parquet(path))
