@@ -153,3 +153,28 @@ def test_hand_worked_values(edge):
     # four countries with revenue (100.00, 6000.00, 6000.01, 8002.00): the lower median is 6000.00
     above = {r.name for r in reports.countries_above_median(wh).collect()}
     assert above == {"Kelmar", "Federated Shores", "Valdoria"}
+
+
+def test_source_side_matches_reference_sql(edge, spark):
+    from ledgerfold.operators import quality as Q
+    from ledgerfold.plans import maintenance, maintenance_sql, operational, operational_sql, source_reports
+    from ledgerfold.plans import source_reports_sql as SS
+    from ledgerfold.sources.tables import Source
+
+    folder, wh, con = edge
+    src = Source(spark, folder)
+    for name in ["src_category_revenue_in_year", "src_revenue_by_category_year", "src_products_in_week",
+                 "src_cities_with_bulk_day", "src_revenue_by_currency_year", "src_quantity_by_country_shipmethod",
+                 "src_salesperson_units", "src_store_units_by_year", "src_store_units"]:
+        oracle.assert_same(getattr(source_reports, name)(src), con, getattr(SS, name.upper() + "_SQL"))
+    oracle.assert_same(Q.check_keys(src), con, operational_sql.CHECK_KEYS_SQL)
+    oracle.assert_same(Q.check_foreign_keys(src), con, operational_sql.CHECK_FOREIGN_KEYS_SQL)
+    oracle.assert_same(Q.check_rules(src), con, operational_sql.CHECK_RULES_SQL)
+    oracle.assert_same(operational.derive_order_totals(src), con, operational_sql.DERIVE_ORDER_TOTALS_SQL)
+    oracle.assert_same(maintenance.run_apply_product_versions(spark, folder), con,
+                       maintenance_sql.APPLY_PRODUCT_VERSIONS_SQL)
+    keys = {(r.tablename, r.keycolumns, r.keyvalue): r.rowcount for r in Q.check_keys(src).collect()}
+    assert keys[("order_headers", "salesorderid", "6")] == 2
+    assert keys[("order_lines", "salesorderid,salesorderdetailid", "6|8")] == 2
+    orphans = {(r.childtable, r.childcolumn, r.value) for r in Q.check_foreign_keys(src).collect()}
+    assert ("order_lines", "salesorderid", 99) in orphans
