@@ -113,3 +113,31 @@ def test_expand_bits_by_brute_force(source):
         want[pid] = (len(bits), bits)
     assert got == want
     assert all(n == len(b) for n, b in got.values())
+
+
+def _decode_by_hand(node):
+    """The token rules applied step by step, as a brute-force check."""
+    if node is None:
+        return "/"
+    bits = "".join(format(int(ch, 16), "04b") for ch in node).rstrip("0")
+    layouts = [("01", "vv", 0), ("100", "vv", 4), ("101", "vvv", 8), ("110", "vv-v-vvv", 16),
+               ("1110", "vvv-vvv-v-vvv", 80)]
+    path, i = "/", 0
+    while True:
+        for prefix, layout, offset in layouts:
+            if bits.startswith(prefix, i) and len(bits) - i >= len(prefix) + len(layout) + 1:
+                body = bits[i + len(prefix): i + len(prefix) + len(layout)]
+                value = int("".join(b for b, c in zip(body, layout) if c == "v"), 2) + offset
+                end = bits[i + len(prefix) + len(layout)]
+                path += f"{value}{'/' if end == '1' else '.'}"
+                i += len(prefix) + len(layout) + 1
+                break
+        else:
+            return path
+
+
+def test_decode_paths_by_brute_force(source):
+    src, con = source
+    got = {r.productid: r.path for r in OP.decode_hierarchy_paths(src).collect()}
+    want = {pid: _decode_by_hand(node) for pid, node in con.execute("SELECT productid, documentnode FROM products").fetchall()}
+    assert got == want
