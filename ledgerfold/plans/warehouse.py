@@ -251,7 +251,8 @@ def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
     if sorted(r.tablename for r in rows) != sorted(WAREHOUSE_TABLES):
         return None
     database = warehouse_database(sf_dir)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    location = workspace(spark, "warehouse", input_tag(sf_dir), "catalog")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     tables = {}
     for r in rows:
         name = f"{database}.{r.tablename}"
