@@ -73,3 +73,10 @@ VALIDATE_SOURCE_INTEGRITY_SQL = (
         f"SELECT '{c}', '{cc} -> {p}.{pc}', CAST(count(*) AS BIGINT) FROM {c} "
         f"WHERE {cc} IS NOT NULL AND {cc} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"
         for c, cc, p, pc in FOREIGN_KEYS))
+
+EXPAND_NODE_BITS_SQL = """
+SELECT productid, CAST(length(bits) AS INTEGER) AS nbits, bits FROM (
+  SELECT productid,
+         array_to_string(list_transform(string_split(upper(documentnode), ''),
+                                        lambda c: lpad(bin(CAST('0x' || c AS INTEGER)), 4, '0')), '') AS bits
+  FROM products WHERE documentnode IS NOT NULL)"""

@@ -113,6 +113,7 @@ def test_expand_bits_by_brute_force(source):
         want[pid] = (len(bits), bits)
     assert got == want
     assert all(n == len(b) for n, b in got.values())
+    oracle.assert_same(OP.expand_node_bits(src), con, S.EXPAND_NODE_BITS_SQL)
 
 
 def _decode_by_hand(node):
