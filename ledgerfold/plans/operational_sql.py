@@ -80,3 +80,37 @@ SELECT productid, CAST(length(bits) AS INTEGER) AS nbits, bits FROM (
          array_to_string(list_transform(string_split(upper(documentnode), ''),
                                         lambda c: lpad(bin(CAST('0x' || c AS INTEGER)), 4, '0')), '') AS bits
   FROM products WHERE documentnode IS NOT NULL)"""
+
+# Tokens (prefix, value bits, skipped bits, terminator) consumed from the left, one per step.
+DECODE_HIERARCHY_PATHS_SQL = """
+WITH RECURSIVE b AS (
+  SELECT productid, documentnode,
+         CASE WHEN documentnode IS NULL OR documentnode = '' THEN ''
+              ELSE rtrim(array_to_string(list_transform(string_split(upper(documentnode), ''),
+                                                        lambda c: lpad(bin(CAST('0x' || c AS INTEGER)), 4, '0')), ''), '0')
+         END AS bits
+  FROM products),
+steps(productid, documentnode, rest, path) AS (
+  SELECT productid, documentnode, bits, '/' FROM b
+  UNION ALL
+  SELECT productid, documentnode, substr(rest, tlen + 1),
+         path || CAST(label AS VARCHAR) || CASE WHEN substr(rest, tlen, 1) = '1' THEN '/' ELSE '.' END
+  FROM (SELECT productid, documentnode, rest, path,
+               CASE WHEN rest LIKE '01%' AND length(rest) >= 5 THEN 5
+                    WHEN rest LIKE '100%' AND length(rest) >= 6 THEN 6
+                    WHEN rest LIKE '101%' AND length(rest) >= 7 THEN 7
+                    WHEN rest LIKE '110%' AND length(rest) >= 12 THEN 12
+                    WHEN rest LIKE '1110%' AND length(rest) >= 18 THEN 18 END AS tlen,
+               CASE WHEN rest LIKE '01%' THEN CAST('0b' || substr(rest, 3, 2) AS INTEGER)
+                    WHEN rest LIKE '100%' THEN CAST('0b' || substr(rest, 4, 2) AS INTEGER) + 4
+                    WHEN rest LIKE '101%' THEN CAST('0b' || substr(rest, 4, 3) AS INTEGER) + 8
+                    WHEN rest LIKE '110%' THEN CAST('0b' || substr(rest, 4, 2) || substr(rest, 7, 1)
+                                                    || substr(rest, 9, 3) AS INTEGER) + 16
+                    WHEN rest LIKE '1110%' THEN CAST('0b' || substr(rest, 5, 3) || substr(rest, 9, 3)
+                                                     || substr(rest, 13, 1) || substr(rest, 15, 3) AS INTEGER) + 80
+               END AS label
+        FROM steps) s
+  WHERE tlen IS NOT NULL)
+SELECT productid, documentnode, path FROM (
+  SELECT *, row_number() OVER (PARTITION BY productid ORDER BY length(path) DESC) AS rn FROM steps)
+WHERE rn = 1"""

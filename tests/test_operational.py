@@ -142,3 +142,4 @@ def test_decode_paths_by_brute_force(source):
     got = {r.productid: r.path for r in OP.decode_hierarchy_paths(src).collect()}
     want = {pid: _decode_by_hand(node) for pid, node in con.execute("SELECT productid, documentnode FROM products").fetchall()}
     assert got == want
+    oracle.assert_same(OP.decode_hierarchy_paths(src), con, S.DECODE_HIERARCHY_PATHS_SQL)
