@@ -84,7 +84,3 @@ def orders_with_lines(orders: DataFrame, lines: DataFrame, keep_orders_without_l
         lines = lines.unionByName(lonely, allowMissingColumns=True)
     return orders.join(lines, "salesorderid", "inner")
 
-
-def distinct_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Collapse rows that are copies of each other on ``keys``."""
-    return df.dropDuplicates(keys)

@@ -126,3 +126,15 @@ def test_sizing_conf():
     big = sizing_conf(100 << 40, total_cores=8000)
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_catalog_inserts(spark, scratch):
+    from ledgerfold.sources.catalog import insert_select, insert_values, recreate_database, save_table
+    recreate_database(spark, "insert_test", f"{scratch}/catalog")
+    # made-up rows; one text value spans two lines
+    base = spark.createDataFrame([(1, "a")], "id int, note string")
+    save_table(base, "insert_test", "notes", f"{scratch}/notes")
+    insert_values(spark, "insert_test.notes", [(2, "line one\nline two")])
+    insert_select(spark.createDataFrame([("c", 3)], "note string, id int"), "insert_test.notes")
+    got = sorted((r.id, r.note) for r in spark.table("insert_test.notes").collect())
+    assert got == [(1, "a"), (2, "line one\nline two"), (3, "c")]
