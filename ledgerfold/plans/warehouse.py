@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import sys
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,6 +216,7 @@ def warehouse_database(sf_dir: str) -> str:
 
 
 _BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILDING = threading.RLock()  # one build per input at a time, even when queries run in threads
 
 
 def _build_revision() -> str:
@@ -280,12 +282,13 @@ def warehouse_for(spark: SparkSession, sf_dir: str) -> Warehouse:
     """The warehouse of an input folder: built once, then reused by later
     queries of this session and by later sessions while the inputs are unchanged."""
     key = (spark.sparkContext.applicationId, sf_dir)
-    wh = _BUILT.get(key)
-    if wh is not None and spark.catalog.databaseExists(wh.database):
+    with _BUILDING:
+        wh = _BUILT.get(key)
+        if wh is not None and spark.catalog.databaseExists(wh.database):
+            return wh
+        wh = _reuse(spark, sf_dir) or rebuild(spark, sf_dir)
+        _BUILT[key] = wh
         return wh
-    wh = _reuse(spark, sf_dir) or rebuild(spark, sf_dir)
-    _BUILT[key] = wh
-    return wh
 
 
 def table_counts(wh: Warehouse) -> DataFrame:
