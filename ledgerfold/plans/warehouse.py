@@ -182,6 +182,65 @@ def build_dimensions(spark: SparkSession, src: Source, save, start: dt.date = CA
     return {name: done[name] for name in DIMENSION_TABLES}
 
 
+# Foreign keys of the stored fact and aggregates: (table, column, dimension).
+KEY_REFERENCES = [
+    ("sale", "dateid", "datet"), ("sale", "customerid", "customer"), ("sale", "currencyid", "currency"),
+    ("sale", "shipmethodid", "shipmethod"), ("sale", "productid", "product"), ("sale", "cityid", "city"),
+    ("salebyyearandcategory", "yearid", "year"), ("salebyyearandcategory", "customerid", "customer"),
+    ("salebyyearandcategory", "currencyid", "currency"), ("salebyyearandcategory", "shipmethodid", "shipmethod"),
+    ("salebyyearandcategory", "categoryid", "category"), ("salebyyearandcategory", "cityid", "city"),
+    ("salebycountry", "dateid", "datet"), ("salebycountry", "currencyid", "currency"),
+    ("salebycountry", "shipmethodid", "shipmethod"), ("salebycountry", "productid", "product"),
+    ("salebycountry", "countryid", "country"),
+]
+
+
+def verify_warehouse(tables: dict[str, DataFrame], src: Source) -> DataFrame:
+    """Failed checks of a build, as (check, detail); empty when the build is sound.
+
+    Every fact and aggregate key must resolve to its dimension, both
+    aggregates must total to the fact rows they cover, and the fact's lines
+    must total to the distinct source lines of known orders. Keys are
+    collapsed to distinct values before the anti joins, and all checks run
+    as one job.
+    """
+    spark = src.spark
+    parts = []
+    for table, col, dim in KEY_REFERENCES:
+        keys = tables[table].select(col).where(F.col(col).isNotNull()).distinct()
+        orphans = keys.join(tables[dim].select(col), col, "left_anti")
+        parts.append(orphans.agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(f"{table}.{col} -> {dim}").alias("check"), F.col("n").cast("string").alias("detail"),
+                             (F.col("n") > 0).alias("failed")))
+
+    def totals(df: DataFrame) -> DataFrame:
+        return df.agg(F.sum("quantity").cast("long").alias("q"), F.sum("price").cast(PRICE_SUM).alias("p"),
+                      F.sum("revenue").cast(MONEY).alias("r"), F.count(F.lit(1)).alias("n"))
+
+    sale = tables[FACT_TABLE]
+    for name, covered in [("salebyyearandcategory", sale.where(F.col("productid").isNotNull())),
+                          ("salebycountry", sale.where(F.col("cityid").isNotNull()))]:
+        a, b = totals(tables[name]).alias("a"), totals(covered).alias("b")
+        same = (F.col("a.q").eqNullSafe(F.col("b.q")) & F.col("a.p").eqNullSafe(F.col("b.p"))
+                & F.col("a.r").eqNullSafe(F.col("b.r")))
+        parts.append(a.crossJoin(b).select(F.lit(f"{name} totals").alias("check"),  # one row each
+                                           F.concat_ws(" / ", F.col("a.r").cast("string"), F.col("b.r").cast("string")).alias("detail"),
+                                           (~same).alias("failed")))
+    known = src.order_headers.select("salesorderid").distinct()
+    lines = src.lines.join(known, "salesorderid", "left_semi")
+    src_tot = lines.agg(F.sum("orderqty").cast("long").alias("q"), F.sum("unitprice").cast(PRICE_SUM).alias("p"),
+                        F.count(F.lit(1)).alias("n")).alias("s")
+    fact_tot = totals(sale.where(F.col("salesorderdetailid").isNotNull())).alias("f")
+    same = (F.col("s.q").eqNullSafe(F.col("f.q")) & F.col("s.p").eqNullSafe(F.col("f.p")) & (F.col("s.n") == F.col("f.n")))
+    parts.append(src_tot.crossJoin(fact_tot).select(F.lit("sale lines against source lines").alias("check"),  # one row each
+                                                   F.concat_ws(" / ", F.col("s.n").cast("string"), F.col("f.n").cast("string")).alias("detail"),
+                                                   (~same).alias("failed")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("failed")).select("check", "detail")
+
+
 def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
                     start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
                     as_of: dt.datetime = D.DEFAULT_AS_OF) -> Warehouse:
@@ -208,6 +267,9 @@ def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
             "salebycountry", agg_by_country_table(sale, stored["city"]), sort_by=["dateid"])),
     })
     stored.update(aggregates)
+    failed = verify_warehouse(stored, src).collect()  # one row per failed check, at most a few dozen
+    if failed:
+        raise ValueError("warehouse checks failed: " + "; ".join(f"{r.check} ({r.detail})" for r in failed))
     return Warehouse(spark, database, stored, start)
 
 

@@ -102,3 +102,16 @@ def test_reuse_in_a_later_session(spark, sf_small):
     stored = spark.table(f"{again.database}.sale")
     assert stored.count() == first.sale.count()
     assert set(again.sale.columns) == set(first.sale.columns)
+
+
+def test_verification_passes_and_catches(built):
+    from ledgerfold.sources.tables import Source
+    folder, wh, con = built
+    src = Source(wh.spark, folder)
+    assert W.verify_warehouse(wh.tables, src).count() == 0
+    broken = dict(wh.tables)
+    broken["salebycountry"] = wh.salebycountry.limit(max(wh.salebycountry.count() - 1, 0))
+    used = wh.sale.where(F.col("cityid").isNotNull()).select("cityid").first()[0]
+    broken["city"] = wh.city.where(F.col("cityid") != used)
+    checks = {r.check for r in W.verify_warehouse(broken, src).collect()}
+    assert "salebycountry totals" in checks and any(c.endswith("-> city") for c in checks)
