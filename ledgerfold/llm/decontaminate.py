@@ -147,6 +147,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
                     (F.coalesce("n_hit", F.lit(0)) > 0).alias("contaminated")))
 
 
+def without_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``docs`` without those that hold a benchmark window; rows without a doc_id stay."""
+    found = contamination(docs, benchmark, window).where("contaminated").select("doc_id")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats benchmark items, and which ones."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

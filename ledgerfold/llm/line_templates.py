@@ -52,6 +52,8 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     parse_lines(docs.where("doc_id IS NOT NULL")).write.parquet(path := run_folder(spark, "line-templates"))
     lines = spark.read.parquet(path)
+    shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    lines = lines.join(shared.select("leaf"), "leaf", "left_semi")
     kinds = lines.groupBy("leaf", "line").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("places").alias("places"))
     leaders = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line", "places")).alias("top"))
@@ -65,17 +67,24 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with recurring lines taken out of ``text``, plus n_lines, n_dropped and kept_share (of characters)."""
-    dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
-    lines = F.split("text", "\n")
-    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone_lines", i)), "\n")
-    text = F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(left)
-    share = F.when(F.length("text") > 0, F.length("new_text") / F.length("text")).otherwise(1.0)
-    return (docs.join(dropped, "doc_id", "left").withColumn("new_text", text)
-            .select(*("new_text" if c == "text" else c for c in docs.columns),
-                    F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),
-                    F.coalesce(F.size("gone_lines"), F.lit(0)).cast("long").alias("n_dropped"), share.alias("kept_share"))
-            .withColumnRenamed("new_text", "text"))
+    """``docs`` with recurring lines taken out of ``text``, plus n_lines, n_dropped and kept_share (of characters).
+
+    Input columns with the names of these results are replaced.
+    """
+    dropped = recurring_lines(docs).groupBy("doc_id").agg(F.collect_set("line_no").alias("line_dedup_gone"))
+    gone, lines = F.col("line_dedup_gone"), F.split("text", "\n")
+    left = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n")
+    joined = docs.join(dropped, "doc_id", "left").withColumn("line_dedup_text", F.when(gone.isNull(), F.col("text")).otherwise(left))
+    results = {"n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"), "n_dropped": F.coalesce(F.size(gone), F.lit(0)).cast("long"),
+               "kept_share": F.when(F.length("text") > 0, F.length("line_dedup_text") / F.length("text")).otherwise(1.0)}
+    return joined.select(*(F.col("line_dedup_text" if c == "text" else c).alias(c) for c in docs.columns if c not in results),
+                         *(column.alias(name) for name, column in results.items()))
+
+
+def without_recurring_lines(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
+    """``docs`` with recurring lines taken out; documents that lose nearly everything go, being copies of others."""
+    cleaned = drop_recurring_lines(docs).where(F.col("kept_share") >= min_kept_share)
+    return cleaned.select(docs.columns)
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

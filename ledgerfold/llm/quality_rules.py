@@ -123,6 +123,12 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_score: float = M
     return judge(docs.select("doc_id", "text"), ngram_weights(docs, labels), min_score)
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with all their columns."""
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return judge(rows, ngram_weights(docs, labels), min_score).where("kept").select("row.*")
+
+
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The quality verdict on every document, with the statistics behind it."""
     judged = apply_quality_rules(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
