@@ -30,19 +30,18 @@ MIN_KEPT_SHARE = 0.3
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least MIN_TOKENS tokens: doc_id, line_no, leaf, places (hashes) and line (their hash)."""
+    """Every line's place in the tree: doc_id, line_no, n_tokens, leaf, places (hashes) and line (their hash)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     masked = F.regexp_replace("line", "[0-9]+", "<*>")
-    tokens = (lines.select("doc_id", "line_no", F.array_remove(F.split(masked, " "), "").alias("tokens"))
-              .where(F.size("tokens") >= MIN_TOKENS))
+    tokens = lines.select("doc_id", "line_no", F.array_remove(F.split(masked, " "), "").alias("tokens"))
     n = F.size("tokens")
-    places = F.least(n, F.lit(PLACES))
+    places = F.greatest(F.least(n, F.lit(PLACES)), F.lit(1))
 
     def run(i: Column) -> Column:
         start = F.floor(i * n / places).cast("int")
         return F.xxhash64(F.slice("tokens", start + 1, F.floor((i + 1) * n / places).cast("int") - start))
 
-    parsed = tokens.select("doc_id", "line_no", F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
+    parsed = tokens.select("doc_id", "line_no", n.alias("n_tokens"), F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
                            F.transform(F.sequence(F.lit(0), places - 1), run).alias("places"))
     return parsed.withColumn("line", F.xxhash64("places"))
 
@@ -51,7 +50,7 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     """Lines to drop, as (doc_id, line_no): their template also occurs in a document with a smaller id."""
     spark = docs.sparkSession
     parse_lines(docs.where("doc_id IS NOT NULL")).write.parquet(path := run_folder(spark, "line-templates"))
-    lines = spark.read.parquet(path)
+    lines = spark.read.parquet(path).where(F.col("n_tokens") >= MIN_TOKENS)
     shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     lines = lines.join(shared.select("leaf"), "leaf", "left_semi")
     kinds = lines.groupBy("leaf", "line").agg(

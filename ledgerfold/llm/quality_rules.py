@@ -114,8 +114,10 @@ def judge(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -
     return (with_statistics(docs)
             .withColumn("score", F.when(n_grams > 0, (total("h1") + total("h2")) / n_grams).otherwise(0.0))
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("score") >= min_score))
-            .drop("h1", "h2"))
+            .withColumn("verdict", ~failed & (F.col("score") >= min_score))
+            # Spark moves no filter below a generated column, so a filter on the verdict doesn't repeat the work above.
+            .withColumn("kept", F.explode_outer(F.array("verdict")))
+            .drop("h1", "h2", "verdict"))
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
