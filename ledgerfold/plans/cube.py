@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import MONEY, PRICE_SUM
+from ledgerfold.plans.dimensions import NO_COUNTRY
 from ledgerfold.plans.warehouse import Warehouse, warehouse_for
 
 MEASURES = {"quantity": ("quantity", "long"), "price": ("price", PRICE_SUM), "revenue": ("revenue", MONEY)}
@@ -42,7 +43,7 @@ def _level_table(wh: Warehouse, key: str) -> DataFrame:
     if key == "customerid":
         sp = (wh.salesperson.join(wh.country.select("countryid", F.col("name").alias("seller_country")), "countryid", "left")
               .select("salespersonid", F.col("name").alias("salesperson"), "territory", "seller_country"))
-        return (wh.customer.join(sp, "salespersonid", "left")
+        return (wh.customer.join(sp, "salespersonid", "left").fillna(NO_COUNTRY, "seller_country")
                 .select("customerid", F.col("name").alias("customer"), "store", "salesperson", "territory", "seller_country"))
     if key == "currencyid":
         return wh.currency.select("currencyid", F.col("currencycode").alias("currency"))
@@ -53,12 +54,13 @@ def _level_table(wh: Warehouse, key: str) -> DataFrame:
 
 def slice_sales(wh: Warehouse, by: list[str], where: dict[str, object] | None = None,
                 measures: list[str] | tuple[str, ...] = ("quantity", "price", "revenue"),
-                having: Column | None = None) -> DataFrame:
+                having: Column | None = None, keep_unknown: bool = True) -> DataFrame:
     """Total the sales fact at the levels ``by``.
 
     ``where`` maps a level to a value or a list of values; ``measures`` are
     summed; ``having`` filters the totals (it may name the measures and the
-    ``by`` levels).
+    ``by`` levels). Sales without a member at one of the levels form a group
+    named NULL; with ``keep_unknown=False`` they are left out.
     """
     where = where or {}
     unknown = [lv for lv in list(by) + list(where) if lv not in LEVEL_KEYS]
@@ -69,7 +71,7 @@ def slice_sales(wh: Warehouse, by: list[str], where: dict[str, object] | None =
         raise ValueError(f"unknown measures: {bad}")
     keys = list(dict.fromkeys(LEVEL_KEYS[lv] for lv in list(by) + list(where)))
     fact = wh.sale
-    if keys:
+    if keys and not keep_unknown:
         fact = fact.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
     cells = fact.groupBy(*keys).agg(*[F.sum(MEASURES[m][0]).alias(m) for m in measures])
     for key in keys:

@@ -45,6 +45,20 @@ def product_members(wh: Warehouse) -> DataFrame:
             .select("exid", "name", "subcategory", "category", "fromts", "tots"))
 
 
+def date_members(wh: Warehouse) -> DataFrame:
+    return wh.datet.select("datets", "month", F.year("datets").alias("year"), "holiday")
+
+
+def dim_date(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every day of the warehouse calendar, which covers all order days in whole years."""
+    return date_members(warehouse_for(spark, sf_dir))
+
+
+def dim_year(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every year of the warehouse calendar."""
+    return warehouse_for(spark, sf_dir).year.select("year")
+
+
 def dim_currency(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Currencies of the warehouse: every quoted code plus USD."""
     return currency_members(warehouse_for(spark, sf_dir))

@@ -33,7 +33,7 @@ def source_lines(src: Source, keep_orders_without_lines: bool = False) -> DataFr
                           "shipmethodid", "currencyrateid")
     lines = src.lines.select("salesorderid", "productid", "orderqty", "unitprice", "unitpricediscount")
     rates = src.rate_quotes.select(F.col("currencyrateid").alias("_rid"), "tocurrencycode", "averagerate")
-    joined = (orders_with_lines(h, lines, keep_orders_without_lines, src.order_headers.select("salesorderid"))
+    joined = (orders_with_lines(h, lines, keep_orders_without_lines, src.order_headers, src.order_lines)
               .join(rates, F.col("currencyrateid") == F.col("_rid"), "left"))
     return joined.select(
         "salesorderid", "orderdate", F.year("orderdate").alias("year"), "customerid", "territoryid",

@@ -87,7 +87,7 @@ def order_facts(src: Source, dims: dict[str, DataFrame], calendar_start: dt.date
                      F.col("shipmethodkey").alias("shipmethodid"),
                      "cityid",
                      "averagerate")
-            .dropDuplicates(["salesorderid"]))
+            .dropDuplicates(["salesorderid", "dateid"]))  # see Source.orders for the second column
 
 
 def fact_sale_table(src: Source, dims: dict[str, DataFrame], calendar_start: dt.date = CALENDAR_START) -> DataFrame:
@@ -97,8 +97,7 @@ def fact_sale_table(src: Source, dims: dict[str, DataFrame], calendar_start: dt.
                              "unitprice", "unitpricediscount")
     prod = (dims["product"].where(F.col("tots").isNull())
             .select(F.col("exid").alias("_pexid"), F.col("productid").alias("productkey")))
-    order_ids = src.order_headers.select("salesorderid")
-    f = (orders_with_lines(orders, lines, keep_orders_without_lines=True, order_ids=order_ids)
+    f = (orders_with_lines(orders, lines, True, src.order_headers, src.order_lines)
          .join(prod, F.col("productid") == F.col("_pexid"), "left"))
     revenue = round_money(line_revenue("unitprice", "unitpricediscount", "orderqty", "averagerate"))
     return f.select("salesorderid", "salesorderdetailid", "dateid", "customerid", "currencyid",
@@ -277,7 +276,7 @@ def warehouse_database(sf_dir: str) -> str:
     return f"sales_wh_{input_tag(sf_dir)}"
 
 
-_BUILT: dict[tuple[str, str], Warehouse] = {}
+_BUILT: dict[tuple[str, str], tuple[str, Warehouse]] = {}
 _BUILDING = threading.RLock()  # one build per input at a time, even when queries run in threads
 
 
@@ -292,23 +291,27 @@ def _build_revision() -> str:
     return h.hexdigest()[:10]
 
 
-def _marker_name(sf_dir: str) -> str:
-    return f"complete-{input_fingerprint(sf_dir)}-{_build_revision()}"
+def _marker_name(spark: SparkSession, sf_dir: str) -> str:
+    return f"complete-{input_fingerprint(spark, sf_dir)}-{_build_revision()}"
 
 
-def _record(wh: Warehouse, sf_dir: str, root: str) -> None:
+MARKER_SCHEMA = "built timestamp, run string, tablename string, path string, calendar_start string"
+
+
+def _record(wh: Warehouse, marker: str, root: str) -> None:
     """Note a finished build inside its run folder, so later sessions reuse it."""
-    rows = [(root, name, f"{root}/{name}", wh.calendar_start.isoformat()) for name in WAREHOUSE_TABLES]
-    (wh.spark.createDataFrame(rows, "run string, tablename string, path string, calendar_start string")
-     .coalesce(1).write.mode("errorifexists").json(f"{root}/{_marker_name(sf_dir)}"))
+    built = dt.datetime.now()
+    rows = [(built, root, name, f"{root}/{name}", wh.calendar_start.isoformat()) for name in WAREHOUSE_TABLES]
+    (wh.spark.createDataFrame(rows, MARKER_SCHEMA)
+     .coalesce(1).write.mode("errorifexists").json(f"{root}/{marker}"))
 
 
-def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
+def _reuse(spark: SparkSession, sf_dir: str, marker: str) -> Warehouse | None:
     """The latest finished build of unchanged inputs, registered in this session's catalog."""
-    pattern = workspace(spark, "warehouse", input_tag(sf_dir), "run-*", _marker_name(sf_dir))
+    pattern = workspace(spark, "warehouse", input_tag(sf_dir), "run-*", marker)
     try:
-        marks = spark.read.schema("run string, tablename string, path string, calendar_start string").json(pattern)
-        latest = marks.agg(F.max("run")).first()[0]
+        marks = spark.read.schema(MARKER_SCHEMA).json(pattern)
+        latest = marks.agg(F.max_by("run", F.struct("built", "run"))).first()[0]
     except AnalysisException:
         return None
     rows = marks.where(F.col("run") == latest).collect()  # one row per warehouse table
@@ -332,11 +335,12 @@ def _reuse(spark: SparkSession, sf_dir: str) -> Warehouse | None:
 
 def rebuild(spark: SparkSession, sf_dir: str, **params) -> Warehouse:
     """Rebuild the warehouse of an input folder into a fresh run folder."""
+    marker = _marker_name(spark, sf_dir)  # of the files as they are before they are read
     root = run_folder(spark, "warehouse", input_tag(sf_dir))
     wh = build_warehouse(spark, Source(spark, sf_dir), warehouse_database(sf_dir), root, **params)
     if not params:
-        _record(wh, sf_dir, root)
-    _BUILT[(spark.sparkContext.applicationId, sf_dir)] = wh
+        _record(wh, marker, root)
+    _BUILT[(spark.sparkContext.applicationId, sf_dir)] = marker, wh
     return wh
 
 
@@ -345,11 +349,14 @@ def warehouse_for(spark: SparkSession, sf_dir: str) -> Warehouse:
     queries of this session and by later sessions while the inputs are unchanged."""
     key = (spark.sparkContext.applicationId, sf_dir)
     with _BUILDING:
-        wh = _BUILT.get(key)
-        if wh is not None and spark.catalog.databaseExists(wh.database):
+        marker = _marker_name(spark, sf_dir)
+        known, wh = _BUILT.get(key, ("", None))
+        if known == marker and spark.catalog.databaseExists(wh.database):
             return wh
-        wh = _reuse(spark, sf_dir) or rebuild(spark, sf_dir)
-        _BUILT[key] = wh
+        wh = _reuse(spark, sf_dir, marker)
+        if wh is None:
+            return rebuild(spark, sf_dir)
+        _BUILT[key] = marker, wh
         return wh
 
 
@@ -384,10 +391,17 @@ def fact_sale_named(wh: Warehouse) -> DataFrame:
                     F.col("_prod").alias("productid"), "city", "quantity", "price", "revenue"))
 
 
+def _per_name(named: DataFrame) -> DataFrame:
+    """One row per combination of names: members that share a name are summed."""
+    measures = {"quantity": "long", "price": PRICE_SUM, "revenue": MONEY}
+    return (named.groupBy(*(c for c in named.columns if c not in measures))
+            .agg(*(F.sum(m).cast(kind).alias(m) for m, kind in measures.items())))
+
+
 def yc_named(wh: Warehouse) -> DataFrame:
     """agg_sale_by_year_category with names in place of keys."""
     y = wh.salebyyearandcategory
-    return (y.join(wh.year.select("yearid", "year"), "yearid", "left")
+    return _per_name(y.join(wh.year.select("yearid", "year"), "yearid", "left")
             .join(wh.customer.select("customerid", F.col("exid").alias("_cust")), "customerid", "left")
             .join(wh.currency.select("currencyid", "currencycode"), "currencyid", "left")
             .join(wh.shipmethod.select("shipmethodid", F.col("name").alias("shipmethod")), "shipmethodid", "left")
@@ -400,7 +414,7 @@ def yc_named(wh: Warehouse) -> DataFrame:
 def sc_named(wh: Warehouse) -> DataFrame:
     """agg_sale_by_country with names in place of keys."""
     s = wh.salebycountry
-    return (s.join(wh.datet.select("dateid", F.to_date("datets").alias("saledate")), "dateid", "left")
+    return _per_name(s.join(wh.datet.select("dateid", F.to_date("datets").alias("saledate")), "dateid", "left")
             .join(wh.currency.select("currencyid", "currencycode"), "currencyid", "left")
             .join(wh.shipmethod.select("shipmethodid", F.col("name").alias("shipmethod")), "shipmethodid", "left")
             .join(wh.product.select("productid", F.col("exid").alias("_prod")), "productid", "left")

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings that suit the warehouse jobs at any scale: adaptive execution
 # re-plans joins from real sizes, coalesces small shuffle partitions and
@@ -61,20 +62,17 @@ def input_tag(folder: str) -> str:
     return hashlib.sha1(norm.encode("utf-8")).hexdigest()[:10]
 
 
-def input_fingerprint(folder: str) -> str:
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
     """A digest of an input folder's files (names, sizes, modification times).
 
     A stored result derived from the folder is reused only while this digest
-    is unchanged. Folders not on the local file system are identified by
-    their path alone.
+    is unchanged. Spark lists the files, so any file system it reads will do;
+    it doesn't open them.
     """
-    h = hashlib.sha1(os.path.normpath(folder).encode("utf-8"))
-    if os.path.isdir(folder):
-        for root, _, files in sorted(os.walk(folder)):
-            for name in sorted(files):
-                st = os.stat(os.path.join(root, name))
-                h.update(f"{os.path.relpath(os.path.join(root, name), folder)}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return h.hexdigest()[:16]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    digest = files.agg(F.count("*").alias("n"), F.sum(file).alias("files")).first()
+    return hashlib.sha1(f"{folder} {digest.n} {digest.files}".encode()).hexdigest()[:16]
 
 
 def run_folder(spark: SparkSession, *parts: str) -> str:

@@ -45,8 +45,13 @@ class Source:
     # -- one row per key --------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
-        """Order headers, exported copies collapsed (copies agree on every column)."""
-        return self.table("order_headers").dropDuplicates(["salesorderid"])
+        """Order headers, exported copies collapsed (copies agree on every column).
+
+        The second column changes no result. It keeps Spark from reusing this
+        exchange for a later join on the order id, whose own exchange adaptive
+        execution can then split where one order has a huge number of lines.
+        """
+        return self.table("order_headers").dropDuplicates(["salesorderid", "modifieddate"])
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -67,20 +72,21 @@ class Source:
 
 
 def orders_with_lines(orders: DataFrame, lines: DataFrame, keep_orders_without_lines: bool,
-                      order_ids: DataFrame | None = None) -> DataFrame:
+                      all_orders: DataFrame | None = None, all_lines: DataFrame | None = None) -> DataFrame:
     """Orders joined to their lines; optionally one row (NULL line columns)
     per order without lines.
 
     There is exactly one join, an inner join, whose partitions adaptive
     execution can split on either side, so an order with a huge number of
     lines does not end up in one task. Orders without lines are found from
-    order ids alone (``order_ids``, for example one column of the headers)
-    and enter the join as placeholder line rows, so ``orders`` is computed
-    once.
+    the order ids of the tables as exported (``all_orders``, ``all_lines``),
+    where copies do no harm, and enter the join as placeholder line rows, so
+    ``orders`` and ``lines`` are computed once.
     """
     if keep_orders_without_lines:
-        ids = (order_ids if order_ids is not None else orders).select("salesorderid").distinct()
-        lonely = ids.join(lines.select("salesorderid").distinct(), "salesorderid", "left_anti")
+        ids = (orders if all_orders is None else all_orders).select("salesorderid").distinct()
+        with_lines = (lines if all_lines is None else all_lines).select("salesorderid").distinct()
+        lonely = ids.join(with_lines, "salesorderid", "left_anti")
         lines = lines.unionByName(lonely, allowMissingColumns=True)
     return orders.join(lines, "salesorderid", "inner")
 
