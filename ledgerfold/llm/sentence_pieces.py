@@ -16,7 +16,7 @@ import heapq
 import math
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,7 @@ from ledgerfold.llm.text import read_table
 
 SPACE = "▁"
 #: Distinct words that a task remembers before it starts afresh.
-CACHE_SIZE = 300_000
+CACHE_SIZE = 200_000
 LONG_WORD = 1_000
 #: Units that no piece reaches beyond: blanks, marks and digits, then letters.
 WORDS = re.compile(r" *(?:[^\w \n]|[\d_²³¹])*[^\W\d_²³¹]+| *(?:[^\w \n]|[\d_²³¹])+|\n| +")
@@ -101,43 +101,76 @@ def _segment_long(word: str, costs: dict[str, float]) -> list[str]:
     return [s for s in symbols if s is not None]
 
 
-def piece_ids(text: Column, model_path: str) -> Column:
-    """The ids of a text's pieces, as an array of int."""
-    ids_by_piece, costs, byte_ids, _ = read_pieces(model_path)
+Vocabulary = tuple[dict[str, int], dict[str, float], list[int], list[str | int]]
+
+
+def encoder(vocabulary: Vocabulary) -> Callable[[str | None], np.ndarray]:
+    """A function from a text to its piece ids, which remembers the words it meets."""
+    ids_by_piece, costs, byte_ids, _ = vocabulary
+    met: dict[str, list[int]] = {}
 
-    def encode(word: str) -> list[int]:
+    def encode_word(word: str) -> list[int]:
         out: list[int] = []
         for s in segment(word.replace(" ", SPACE), costs):
             out += [ids_by_piece[s]] if s in ids_by_piece else [byte_ids[b] for b in s.encode("utf-8")]
         return out
 
+    def encode(text: str | None) -> np.ndarray:
+        if len(met) > CACHE_SIZE:
+            met.clear()
+        words = WORDS.findall(f" {text}") if text else []
+        for word in words:
+            if word not in met:
+                met[word] = encode_word(word)
+        return np.fromiter(chain.from_iterable(map(met.__getitem__, words)), np.int32)
+    return encode
+
+
+def decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray | None], str]:
+    """A function from piece ids to the text they stand for."""
+    raw = [bytes([t]) if isinstance(t, int) else t.encode("utf-8") for t in vocabulary[3]]
+
+    def decode(ids: np.ndarray | None) -> str:
+        return b"".join(map(raw.__getitem__, () if ids is None else ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+    return decode
+
+
+def piece_ids(text: Column, model_path: str) -> Column:
+    """The ids of a text's pieces, as an array of int."""
+    vocabulary = read_pieces(model_path)
+
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, met = WORDS.findall, {}
+        encode = encoder(vocabulary)
         for batch in batches:
-            rows = []
-            for words in (split(f" {text}") if text else [] for text in batch):
-                for word in words:
-                    if word not in met:
-                        met[word] = encode(word)
-                rows.append(np.fromiter(chain.from_iterable(map(met.__getitem__, words)), np.int32))
-                if len(met) > CACHE_SIZE:
-                    met.clear()
-            yield pd.Series(rows, dtype=object)
+            yield pd.Series([encode(text) for text in batch], dtype=object)
     return ids(text)
 
 
 def decoded(ids: Column, model_path: str) -> Column:
     """The text that an array of piece ids stands for."""
-    texts = read_pieces(model_path)[3]
+    vocabulary = read_pieces(model_path)
 
     @F.pandas_udf("string")
-    def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        raw = [bytes([t]) if isinstance(t, int) else t.encode("utf-8") for t in texts]
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        decode = decoder(vocabulary)
+        for batch in batches:
+            yield pd.Series([decode(row) for row in batch], dtype=object)
+    return texts(ids)
+
+
+def checked_pieces(text: Column, model_path: str) -> Column:
+    """A struct of piece_ids and round_trip: whether decoding them gives the text back."""
+    vocabulary = read_pieces(model_path)
+
+    @F.pandas_udf("piece_ids array<int>, round_trip boolean")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encode, decode = encoder(vocabulary), decoder(vocabulary)
         for batch in batches:
-            yield pd.Series([b"".join(map(raw.__getitem__, () if row is None else row.tolist())).decode("utf-8", "replace").removeprefix(" ")
-                             for row in batch], dtype=object)
-    return join(ids)
+            rows = [encode(text) for text in batch]
+            same = [decode(row) == (text or "") for row, text in zip(rows, batch)]
+            yield pd.DataFrame({"piece_ids": pd.Series(rows, dtype=object), "round_trip": same})
+    return both(text)
 
 
 def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
@@ -152,6 +185,5 @@ def piece_model() -> str:
 
 def run_sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, and whether decoding them gives the text back."""
-    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), piece_model())
-    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids",
-                          (decoded(F.col("piece_ids"), piece_model()) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    docs = read_table(spark, folder, "documents").select("doc_id", checked_pieces(F.col("text"), piece_model()).alias("found"))
+    return docs.select("doc_id", F.size("found.piece_ids").cast("long").alias("n_pieces"), "found.piece_ids", "found.round_trip")

@@ -30,7 +30,7 @@ TABLE_SIZE = 50_000
 #: Pre-tokens that each task reports for the table.
 REPORTED = 5_000
 #: Lengths that a worker keeps before it starts afresh.
-CACHE_SIZE = 500_000
+CACHE_SIZE = 200_000
 TOKEN_LIMIT = 1024
 #: How byte-level BPE vocabularies of this family cut text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,8 +57,8 @@ def frequent_lengths(docs: DataFrame, model: str, size: int = TABLE_SIZE) -> dic
         for frame in frames:
             for text in frame["text"]:
                 seen.update(split(text))
-            if len(seen) > CACHE_SIZE:
-                seen = Counter(dict(seen.most_common(CACHE_SIZE // 2)))
+                if len(seen) > CACHE_SIZE:
+                    seen = Counter(dict(seen.most_common(CACHE_SIZE // 4)))
         yield pd.DataFrame(seen.most_common(REPORTED), columns=["token", "n"])
 
     counts = docs.select("text").where("text IS NOT NULL").mapInPandas(report, "token string, n long")
@@ -82,13 +82,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, token_limit: int = TOKEN_
         encoder = Tokenizer.from_str(model)
         split, frequent, met = _splitter(encoder), table.value, {}
         for batch in batches:
-            parts = [split(text) for text in batch]
-            new = list({t for tokens in parts for t in tokens if t not in frequent and t not in met})
-            if len(met) + len(new) > CACHE_SIZE:
-                met = {}
-                new = list({t for tokens in parts for t in tokens if t not in frequent})
-            met.update(zip(new, map(len, encoder.encode_batch(new, add_special_tokens=False))))
-            yield pd.Series([sum(frequent.get(t) or met[t] for t in tokens) for tokens in parts], dtype="int64")
+            counts = []
+            for text in batch:
+                if len(met) > CACHE_SIZE:
+                    met.clear()
+                tokens = split(text)
+                new = list({t for t in tokens if t not in frequent and t not in met})
+                met.update(zip(new, map(len, encoder.encode_batch(new, add_special_tokens=False))))
+                counts.append(sum(frequent.get(t) or met[t] for t in tokens))
+            yield pd.Series(counts, dtype="int64")
 
     text = F.coalesce("text", F.lit(""))
     return (docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), lengths(text).alias("n_tokens"))
