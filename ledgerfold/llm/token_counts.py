@@ -31,6 +31,8 @@ TABLE_SIZE = 50_000
 REPORTED = 5_000
 #: Lengths that a worker keeps before it starts afresh.
 CACHE_SIZE = 200_000
+#: Texts whose unknown pre-tokens are encoded together.
+TEXTS_AT_ONCE = 200
 TOKEN_LIMIT = 1024
 #: How byte-level BPE vocabularies of this family cut text into pre-tokens.
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -83,13 +85,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, token_limit: int = TOKEN_
         split, frequent, met = _splitter(encoder), table.value, {}
         for batch in batches:
             counts = []
-            for text in batch:
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
                 if len(met) > CACHE_SIZE:
                     met.clear()
-                tokens = split(text)
-                new = list({t for t in tokens if t not in frequent and t not in met})
+                parts = [split(text) for text in batch[start:start + TEXTS_AT_ONCE]]
+                new = list({t for tokens in parts for t in tokens if t not in frequent and t not in met})
                 met.update(zip(new, map(len, encoder.encode_batch(new, add_special_tokens=False))))
-                counts.append(sum(frequent.get(t) or met[t] for t in tokens))
+                counts += [sum(frequent.get(t) or met[t] for t in tokens) for tokens in parts]
             yield pd.Series(counts, dtype="int64")
 
     text = F.coalesce("text", F.lit(""))
