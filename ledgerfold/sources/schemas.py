@@ -173,6 +173,12 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("product_changes", "productid", "products", "productid"),
 ]
 
+# Foreign keys of several columns, whose values must stand together in one parent row:
+# (child table, child columns, parent table, parent columns).
+COMPOSITE_FOREIGN_KEYS: list[tuple[str, tuple[str, ...], str, tuple[str, ...]]] = [
+    ("order_lines", ("specialofferid", "productid"), "offer_products", ("specialofferid", "productid")),
+]
+
 # Domain rules of the operational schema: (table, column, kind, limit).
 # kind is "maxlen" (at most `limit` characters) or "notnull".
 DOMAIN_RULES: list[tuple[str, str, str, int | None]] = [

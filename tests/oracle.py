@@ -9,7 +9,8 @@ import os
 import duckdb
 
 OPERATIONAL = ("order_headers", "order_lines", "buyers", "storefronts", "addresses", "products",
-               "product_changes", "provinces", "territories", "sales_reps", "ship_methods", "rate_quotes")
+               "product_changes", "provinces", "territories", "sales_reps", "ship_methods", "rate_quotes",
+               "shipment_changes", "offer_products")
 
 
 def duck(folder: str):
