@@ -41,6 +41,9 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "d
 #: Tags that group parts of an article, such as lists.
 GROUPS = set("blockquote dl figure ol section table tbody thead tr ul".split())
 PUNCTUATION = re.compile("[.,;:!?。，、]")
+UNFINISHED = re.compile("<[A-Za-z/!?]")
+#: Elements nested deeper than this count as siblings, as browsers treat them.
+MAX_DEPTH = 512
 #: Share of the best path's score that makes a path content.
 THRESHOLD = 0.25
 
@@ -86,7 +89,9 @@ class _Blocks(HTMLParser):
         words = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split("[^a-z0-9]+", (value or "").lower())}
         outside = tag in OUTSIDE or (tag == "header" and not inside) or (
             tag not in ARTICLE | {"html", "body"} and bool(words & MARKS))
-        self.open.append((tag, outside or bool(self.open and self.open[-1][1])))
+        outside = outside or bool(self.open and self.open[-1][1])
+        del self.open[MAX_DEPTH - 1:]
+        self.open.append((tag, outside))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -120,8 +125,10 @@ def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[s
 
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, white space inside a block as single spaces."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser, html = _Blocks(), html or ""
+    # Behind the last ">" no tag is complete; what an unfinished one holds is markup.
+    end = html.rfind(">") + 1
+    parser.feed(html[:end] + UNFINISHED.split(html[end:], maxsplit=1)[0])
     parser.close()
     parser.end_block()
     blocks = parser.found

@@ -67,7 +67,7 @@ def base_spans(text: str) -> dict[str, list[Span]]:
 
     return {
         "email": emails(text),
-        "ip": [m.span() for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))],
+        "ip": [m.span() for m in _IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))],
         "card": [m.span() for m in _CARD.finditer(text) if 13 <= len(d := digits(m)) <= 19 and passes_luhn(d)],
         "phone": [m.span() for m in _PHONE.finditer(text) if 9 <= len(digits(m)) <= 15],
     }
@@ -75,7 +75,7 @@ def base_spans(text: str) -> dict[str, list[Span]]:
 
 # The random field. A sequence is a list of tokens (start, end) in a text; a segmentation is a list of
 # (first token, token after the last, kind), where kind "" covers a single token that is no personal data.
-_REGION = re.compile(r"[^\s]*[0-9@][^\s]*(?:[\x20][^\s]*[0-9@][^\s]*)*")
+_REGION = re.compile(r"(?<!\S)[^\s]*[0-9@][^\s]*(?:[\x20][^\s]*[0-9@][^\s]*)*")
 _TOKEN = re.compile(r"[^\s]+")
 _EDGES = " .,;:!?\"'#*%&$|<>[]{}="
 _SECRET_WORDS = {"token", "key", "secret", "password", "passwd", "pwd", "apikey", "api_key", "credential"}

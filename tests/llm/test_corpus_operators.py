@@ -156,6 +156,15 @@ def test_pieces_equal_the_library_and_decode_exactly(docs):
         assert list(r.piece_ids) == library.encode(r.text or "") and r.back == (r.text or ""), r.doc_id
 
 
+def test_word_cache_forgets_only_unused_words():
+    encoded = []
+    cache = sentence_pieces.WordCache(lambda word: encoded.append(word) or (len(word),))
+    for word in ["often", "a", "often", "b", "often", "c", "often"]:
+        assert cache[word] == (len(word),)
+        cache.trim(1)
+    assert encoded == ["often", "a", "b", "c"]
+
+
 def test_token_counts_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
@@ -182,6 +191,9 @@ def test_main_text_leaves_menus_adverts_and_comments():
     want = "A title\nLong enough, with a link. And & more text.\nSecond one, short.\npoint"
     assert main_text.main_text(page.format(f"<article>{article}</article>")) == want
     assert main_text.main_text(page.format(f"<div class=c>{article}</div>")) == want
+    assert main_text.main_text("<p>Cut off in a link.</p><p>Here <a href=") == "Cut off in a link.\nHere"
+    assert main_text.main_text("<div>x " * 5_000).count("x") == 5_000 and main_text.main_text("<a " * 50_000) == ""
+    assert main_text.main_text("<div class=ad>" + "<div>x" * 2_000) == ""
     assert main_text.main_text(None) == main_text.main_text("<nav>x</nav>") == main_text.main_text("") == ""
 
 
@@ -194,6 +206,8 @@ def test_personal_data_patterns_and_added_spans():
     assert cut["email"] == ["ann.b@mail.example.org"] and cut["phone"] == ["+1 (212) 555-0199"]
     assert "4111111111111112" in cut["card"] and cut["secret"] == ["04dbebab91ab85687d33eeaaf9ac699e1188f962"]
     assert not any(personal_data.all_spans("In 2021-03-04 version 4.0 cost 1,200 for 25 people.", field)[1].values())
+    assert not any(personal_data.all_spans("a" * 500_000, field)[1].values())  # time grows with the length, not its square
+    assert personal_data.base_spans("0" * 5_000 + "1.2.3.4")["ip"] == [(0, 5_007)]
     for _ in range(3000):  # emails are found from the at sign, others with a look behind: same spans as the plain pattern
         s = "".join(R.choice("a1.-@_ +") for _ in range(30))
         assert personal_data.emails(s) == [m.span() for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", s)]
