@@ -2,8 +2,8 @@
 
 BPE never merges across pre-tokens, so a text's length is the sum of its
 pre-tokens' lengths. A first pass lets every task report its most frequent
-pre-tokens; the most frequent of all, with their lengths, form a compact table
-that is broadcast. The counting pass looks pre-tokens up there, then among those
+words; the pre-tokens of the most frequent of all, with their lengths, form a
+compact table that is broadcast. The counting pass looks pre-tokens up there, then among those
 its worker has met, and encodes only what neither holds. No pre-token is shuffled
 for the count.
 
@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from ledgerfold.llm.text import read_table
 
 TABLE_SIZE = 50_000
-#: Pre-tokens that each task reports for the table.
+#: Words that each task reports for the table.
 REPORTED = 5_000
 #: Lengths that a worker keeps before it starts afresh.
 CACHE_SIZE = 200_000
@@ -53,20 +53,22 @@ def _splitter(tokenizer: Tokenizer):
 
 
 def frequent_lengths(docs: DataFrame, model: str, size: int = TABLE_SIZE) -> dict[str, int]:
-    """Token counts of the corpus's most frequent pre-tokens, at most ``size`` of them."""
+    """Token counts of the pre-tokens in the corpus's ``size`` most frequent words."""
     def report(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        split, seen = _splitter(Tokenizer.from_str(model)), Counter()
+        seen = Counter()
         for frame in frames:
             for text in frame["text"]:
-                seen.update(split(text))
+                seen.update(text.split())
                 if len(seen) > CACHE_SIZE:
                     seen = Counter(dict(seen.most_common(CACHE_SIZE // 4)))
-        yield pd.DataFrame(seen.most_common(REPORTED), columns=["token", "n"])
-
-    counts = docs.select("text").where("text IS NOT NULL").mapInPandas(report, "token string, n long")
-    top = counts.groupBy("token").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token").limit(size)
-    tokens = [r.token for r in top.select("token").collect()]
-    encoded = Tokenizer.from_str(model).encode_batch(tokens, add_special_tokens=False)
+        yield pd.DataFrame(seen.most_common(REPORTED), columns=["word", "n"])
+
+    counts = docs.select("text").where("text IS NOT NULL").mapInPandas(report, "word string, n long")
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+    tokenizer = Tokenizer.from_str(model)
+    split = _splitter(tokenizer)
+    tokens = list({t for r in top.select("word").collect() for t in split(f" {r.word}")})
+    encoded = tokenizer.encode_batch_fast(tokens, add_special_tokens=False)
     return dict(zip(tokens, map(len, encoded)))
 
 
@@ -90,7 +92,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, token_limit: int = TOKEN_
                     met.clear()
                 parts = [split(text) for text in batch[start:start + TEXTS_AT_ONCE]]
                 new = list({t for tokens in parts for t in tokens if t not in frequent and t not in met})
-                met.update(zip(new, map(len, encoder.encode_batch(new, add_special_tokens=False))))
+                met.update(zip(new, map(len, encoder.encode_batch_fast(new, add_special_tokens=False))))
                 counts += [sum(frequent.get(t) or met[t] for t in tokens) for tokens in parts]
             yield pd.Series(counts, dtype="int64")
 
