@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding with a BPE vocabulary.
 
-No piece reaches over the end of a word, so each distinct word is segmented once
-per task and looked up afterwards. Within a word the neighbouring symbols whose
+No piece reaches over the end of a word, so each worker segments a word once and
+looks it up afterwards, also in its later tasks. Within a word the neighbouring symbols whose
 union is the best-scored piece merge first, the leftmost of equals, as the
 vocabulary was trained; characters outside the vocabulary become their UTF-8
 bytes. Decoding joins pieces and bytes again and restores the text exactly.
@@ -16,8 +16,9 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,16 +29,22 @@ from sentencepiece import SentencePieceProcessor
 from ledgerfold.llm.text import read_table
 
 SPACE = "▁"
-#: Distinct words that a task remembers before it starts afresh.
+#: Distinct words that a worker remembers in each of two generations.
 CACHE_SIZE = 200_000
 LONG_WORD = 1_000
 #: Units that no piece reaches beyond: blanks, marks and digits, then letters.
 WORDS = re.compile(r" *(?:[^\w \n]|[\d_²³¹])*[^\W\d_²³¹]+| *(?:[^\w \n]|[\d_²³¹])+|\n| +")
 
 
-def read_pieces(model_path: str) -> tuple[dict[str, int], dict[str, float], list[int], list[str | int]]:
-    """The vocabulary: id and merge cost by piece, ids of the 256 bytes, and text (or byte value) by id."""
-    model = SentencePieceProcessor(model_file=model_path)
+def read_model(path: str) -> bytes:
+    with open(path, "rb") as f:
+        return f.read()
+
+
+@lru_cache(maxsize=1)
+def read_pieces(vocabulary: bytes) -> tuple[dict[str, int], dict[str, float], list[int], list[str | int]]:
+    """What a vocabulary file holds: id and merge cost by piece, ids of the 256 bytes, and text (or byte value) by id."""
+    model = SentencePieceProcessor(model_proto=vocabulary)
     ids, costs, byte_ids, texts = {}, {}, [0] * 256, []
     for i in range(model.get_piece_size()):
         piece = model.id_to_piece(i)
@@ -101,34 +108,46 @@ def _segment_long(word: str, costs: dict[str, float]) -> list[str]:
     return [s for s in symbols if s is not None]
 
 
-Vocabulary = tuple[dict[str, int], dict[str, float], list[int], list[str | int]]
+class WordCache(dict[str, bytes]):
+    """Piece ids by word, as the bytes of 32-bit integers, encoded on first sight; words not met for a whole generation are forgotten."""
+
+    def __init__(self, encode_word: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode_word, self.older = encode_word, {}
 
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.older.get(word) or self.encode_word(word)
+        return ids
 
-def encoder(vocabulary: Vocabulary) -> Callable[[str | None], np.ndarray]:
+    def trim(self, size: int = CACHE_SIZE) -> None:
+        if len(self) > size:
+            self.older = dict(self)
+            self.clear()
+
+
+@lru_cache(maxsize=1)
+def encoder(vocabulary: bytes) -> Callable[[str | None], np.ndarray]:
     """A function from a text to its piece ids, which remembers the words it meets."""
-    ids_by_piece, costs, byte_ids, _ = vocabulary
-    met: dict[str, list[int]] = {}
+    ids_by_piece, costs, byte_ids, _ = read_pieces(vocabulary)
 
-    def encode_word(word: str) -> list[int]:
+    def encode_word(word: str) -> bytes:
         out: list[int] = []
         for s in segment(word.replace(" ", SPACE), costs):
             out += [ids_by_piece[s]] if s in ids_by_piece else [byte_ids[b] for b in s.encode("utf-8")]
-        return out
+        return array("i", out).tobytes()
+
+    met = WordCache(encode_word)
 
     def encode(text: str | None) -> np.ndarray:
-        if len(met) > CACHE_SIZE:
-            met.clear()
+        met.trim()
         words = WORDS.findall(f" {text}") if text else []
-        for word in words:
-            if word not in met:
-                met[word] = encode_word(word)
-        return np.fromiter(chain.from_iterable(map(met.__getitem__, words)), np.int32)
+        return np.frombuffer(b"".join(map(met.__getitem__, words)), np.int32)
     return encode
 
 
-def decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray | None], str]:
+def decoder(vocabulary: bytes) -> Callable[[np.ndarray | None], str]:
     """A function from piece ids to the text they stand for."""
-    raw = [bytes([t]) if isinstance(t, int) else t.encode("utf-8") for t in vocabulary[3]]
+    raw = [bytes([t]) if isinstance(t, int) else t.encode("utf-8") for t in read_pieces(vocabulary)[3]]
 
     def decode(ids: np.ndarray | None) -> str:
         return b"".join(map(raw.__getitem__, () if ids is None else ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
@@ -137,7 +156,7 @@ def decoder(vocabulary: Vocabulary) -> Callable[[np.ndarray | None], str]:
 
 def piece_ids(text: Column, model_path: str) -> Column:
     """The ids of a text's pieces, as an array of int."""
-    vocabulary = read_pieces(model_path)
+    vocabulary = read_model(model_path)
 
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,7 +168,7 @@ def piece_ids(text: Column, model_path: str) -> Column:
 
 def decoded(ids: Column, model_path: str) -> Column:
     """The text that an array of piece ids stands for."""
-    vocabulary = read_pieces(model_path)
+    vocabulary = read_model(model_path)
 
     @F.pandas_udf("string")
     def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -161,7 +180,7 @@ def decoded(ids: Column, model_path: str) -> Column:
 
 def checked_pieces(text: Column, model_path: str) -> Column:
     """A struct of piece_ids and round_trip: whether decoding them gives the text back."""
-    vocabulary = read_pieces(model_path)
+    vocabulary = read_model(model_path)
 
     @F.pandas_udf("piece_ids array<int>, round_trip boolean")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

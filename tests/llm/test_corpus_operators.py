@@ -158,9 +158,9 @@ def test_pieces_equal_the_library_and_decode_exactly(docs):
 
 def test_word_cache_forgets_only_unused_words():
     encoded = []
-    cache = sentence_pieces.WordCache(lambda word: encoded.append(word) or (len(word),))
+    cache = sentence_pieces.WordCache(lambda word: encoded.append(word) or word.encode())
     for word in ["often", "a", "often", "b", "often", "c", "often"]:
-        assert cache[word] == (len(word),)
+        assert cache[word] == word.encode()
         cache.trim(1)
     assert encoded == ["often", "a", "b", "c"]
 
