@@ -30,7 +30,9 @@ from ledgerfold.llm.text import read_table
 
 SPACE = "▁"
 #: Distinct words that a worker remembers in each of two generations.
-CACHE_SIZE = 200_000
+CACHE_SIZE = 80_000
+#: Texts whose results are handed over together, which bounds a worker's memory.
+TEXTS_AT_ONCE = 500
 LONG_WORD = 1_000
 #: Units that no piece reaches beyond: blanks, marks and digits, then letters.
 WORDS = re.compile(r" *(?:[^\w \n]|[\d_²³¹])*[^\W\d_²³¹]+| *(?:[^\w \n]|[\d_²³¹])+|\n| +")
@@ -154,6 +156,12 @@ def decoder(vocabulary: bytes) -> Callable[[np.ndarray | None], str]:
     return decode
 
 
+def _in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch[start:start + TEXTS_AT_ONCE]
+
+
 def piece_ids(text: Column, model_path: str) -> Column:
     """The ids of a text's pieces, as an array of int."""
     vocabulary = read_model(model_path)
@@ -161,7 +169,7 @@ def piece_ids(text: Column, model_path: str) -> Column:
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder(vocabulary)
-        for batch in batches:
+        for batch in _in_parts(batches):
             yield pd.Series([encode(text) for text in batch], dtype=object)
     return ids(text)
 
@@ -185,7 +193,7 @@ def checked_pieces(text: Column, model_path: str) -> Column:
     @F.pandas_udf("piece_ids array<int>, round_trip boolean")
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encode, decode = encoder(vocabulary), decoder(vocabulary)
-        for batch in batches:
+        for batch in _in_parts(batches):
             rows = [encode(text) for text in batch]
             same = [decode(row) == (text or "") for row, text in zip(rows, batch)]
             yield pd.DataFrame({"piece_ids": pd.Series(rows, dtype=object), "round_trip": same})
