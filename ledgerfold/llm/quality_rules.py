@@ -4,8 +4,11 @@ Two multinomials over hashed one- and two-word n-grams are counted: one over
 every document and one over documents that people have judged good. A
 document's score is the mean log ratio of the two over its n-grams, so text
 that looks less like the trusted documents than like the corpus at large scores
-below zero. A document is kept if it passes the base rules and scores at least
-``min_score``.
+below zero. Ratios shrink towards zero where an n-gram is rare, and weak ones
+count as zero, so words that tell nothing don't drown those that do. A fifth of
+the trusted documents is held out of the counts; the cut is set so that nearly
+all of them are kept. A document is kept if it passes the base rules and its
+score reaches the cut.
 
 Null or empty texts have no words and fail the base rules. Repeated rows are
 judged one by one and alike; input columns other than doc_id and text are
@@ -14,18 +17,27 @@ ignored or passed through.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.text import BLANKS, blank_words, read_table
 
-BUCKETS = 10_000
+BUCKETS = 1 << 20
 #: At most this many trusted documents give the target counts; only their ids are broadcast.
 TARGET_DOCS = 20_000
-PRIOR = 50_000
-MIN_SCORE = -0.07
+#: Occurrences, spread as in the corpus, that every bucket has besides its own.
+PRIOR = 10
+#: Log ratios closer to zero than this count as zero.
+LEAST_WEIGHT = 1.0
+#: Weights are kept in tenths.
+STEPS = 10
+#: One of so many trusted documents is held out to set the cut.
+HELD_OUT = 5
+#: Share of the held-out documents that may score below the cut.
+MAX_LOST = 0.01
+#: The cut is never higher than this, however well the held-out documents score.
+MIN_SCORE = -0.01
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = "[#*$%&|<>]"
@@ -36,33 +48,55 @@ def _neighbours(hashes: Column) -> Column:
     return F.transform(F.slice(hashes, F.lit(2), F.size(hashes)), lambda x, i: F.xxhash64(F.get(hashes, i), x))
 
 
+def _hashed(docs: DataFrame) -> DataFrame:
+    """Adds ``words`` and the hashed one- and two-word n-grams ``h1`` and ``h2``."""
+    return (docs.withColumn("words", blank_words(F.col("text")))
+            .withColumn("h1", F.transform("words", lambda w: F.xxhash64(w)))
+            .withColumn("h2", _neighbours(F.col("h1"))))
+
+
 def trusted_ids(labels: DataFrame, limit: int = TARGET_DOCS) -> DataFrame:
-    """Ids of documents judged good and not toxic, at most ``limit``, chosen by a hash of the id."""
+    """doc_id and held_out of documents judged good and not toxic, at most ``limit``, chosen by a hash of the id."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
 
 
-def ngram_weights(docs: DataFrame, labels: DataFrame, buckets: int = BUCKETS,
-                  target_docs: int = TARGET_DOCS) -> list[float]:
+def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """Log ratio of target to corpus probability for each n-gram bucket.
 
-    The corpus counts cover every document. The target counts start from
-    ``PRIOR`` n-grams spread as in the corpus, so few trusted documents move the
-    weights little, and none leave every weight at zero.
+    The corpus counts cover every document, the target counts the trusted ones
+    that are not held out. Without any, every weight is zero.
     """
-    trusted = trusted_ids(labels, target_docs).withColumn("trusted", F.lit(1))
-    grams = (docs.select("doc_id", blank_words(F.col("text")).alias("words"))
-             .join(F.broadcast(trusted), "doc_id", "left")
-             .withColumn("h1", F.transform("words", lambda w: F.xxhash64(w)))
-             .select("trusted", F.explode(F.concat("h1", _neighbours(F.col("h1")))).alias("h")))
+    target = trusted.where("NOT held_out").select("doc_id", F.lit(1).alias("trusted"))
+    grams = (_hashed(docs.select("doc_id", "text")).join(F.broadcast(target), "doc_id", "left")
+             .select("trusted", F.explode(F.concat("h1", "h2")).alias("h")))
     counts = (grams.groupBy(F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect())
-    corpus, target = [1] * buckets, [0] * buckets
-    for r in counts:
-        corpus[r.bucket] += r.n
-        target[r.bucket] += r.t
-    total, trusted_total = sum(corpus), sum(target)
-    return [math.log((t * total / c + PRIOR) / (trusted_total + PRIOR)) for t, c in zip(target, corpus)]
+              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).toArrow())
+    bucket, n, t = (counts[name].to_numpy() for name in ("bucket", "n", "t"))
+    weights = np.zeros(buckets)
+    if t.sum():
+        share = t.sum() / n.sum()
+        ratios = np.log((t + PRIOR * share) / ((n + PRIOR) * share))
+        weights[bucket] = np.where(np.abs(ratios) >= LEAST_WEIGHT, ratios, 0)
+    return weights.tolist()
+
+
+def _score(weights: list[float]) -> Column:
+    """Mean weight of the n-grams in ``h1`` and ``h2``."""
+    # Small whole numbers keep the table small where Spark sends it along with every task.
+    table = F.split(F.lit(",".join(str(round(STEPS * w)) for w in weights)), ",").cast("array<int>")
+    grams = F.concat("h1", "h2")
+    total = F.aggregate(grams, F.lit(0).cast("long"), lambda t, h: t + F.get(table, F.pmod(h, F.lit(len(weights))).cast("int")))
+    return F.when(F.size(grams) > 0, total / (STEPS * F.size(grams))).otherwise(0.0)
+
+
+def held_out_cut(docs: DataFrame, trusted: DataFrame, weights: list[float]) -> float:
+    """The score that all but ``MAX_LOST`` of the held-out documents reach, ``MIN_SCORE`` at most."""
+    held = docs.select("doc_id", "text").join(F.broadcast(trusted.where("held_out")), "doc_id", "left_semi")
+    scores = _hashed(held).where(F.size("words") >= MIN_WORDS).select(_score(weights).alias("score"))
+    cut = scores.agg(F.percentile_approx("score", MAX_LOST)).first()[0]
+    return MIN_SCORE if cut is None else min(cut, MIN_SCORE)
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
@@ -75,11 +109,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(BLANKS)) != "")
-    hashed = (docs.withColumn("words", blank_words(F.col("text")))
-              .withColumn("h1", F.transform("words", lambda w: F.xxhash64(w)))
-              .withColumn("h2", _neighbours(F.col("h1")))
-              .withColumn("h3", _neighbours(F.col("h2")))
-              .withColumn("lines", lines))
+    hashed = _hashed(docs).withColumn("h3", _neighbours(F.col("h2"))).withColumn("lines", lines)
     by_hash = F.sort_array(F.transform("h3", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     sorted_ = hashed.withColumn("by_hash", F.when(F.size(F.array_distinct("h3")) < F.size("h3"), by_hash))
 
@@ -103,16 +133,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 def judge(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -> DataFrame:
     """Adds the statistics, ``score``, ``base_failed`` and ``kept`` to each row of doc_id and text."""
-    table = F.split(F.lit(",".join(map(repr, weights))), ",").cast("array<double>")
-
-    def total(grams: str) -> Column:
-        bucket = lambda h: F.pmod(h, F.lit(len(weights))).cast("int")
-        return F.aggregate(grams, F.lit(0.0), lambda t, h: t + F.get(table, bucket(h)))
-
-    n_grams = F.size("h1") + F.size("h2")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (with_statistics(docs)
-            .withColumn("score", F.when(n_grams > 0, (total("h1") + total("h2")) / n_grams).otherwise(0.0))
+            .withColumn("score", _score(weights))
             .withColumn("base_failed", failed)
             .withColumn("verdict", ~failed & (F.col("score") >= min_score))
             # Spark moves no filter below a generated column, so a filter on the verdict doesn't repeat the work above.
@@ -120,15 +143,22 @@ def judge(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -
             .drop("h1", "h2", "verdict"))
 
 
-def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def _judged(docs: DataFrame, rows: DataFrame, labels: DataFrame, min_score: float | None) -> DataFrame:
+    """``rows`` judged by what ``docs`` and ``labels`` tell; without ``min_score`` the held-out documents set the cut."""
+    trusted = trusted_ids(labels)
+    weights = ngram_weights(docs, trusted)
+    return judge(rows, weights, held_out_cut(docs, trusted, weights) if min_score is None else min_score)
+
+
+def apply_quality_rules(docs: DataFrame, labels: DataFrame, min_score: float | None = None) -> DataFrame:
     """Judges every row of ``docs`` (doc_id, text); see ``judge`` for the columns."""
-    return judge(docs.select("doc_id", "text"), ngram_weights(docs, labels), min_score)
+    return _judged(docs, docs.select("doc_id", "text"), labels, min_score)
 
 
-def keep_good(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, min_score: float | None = None) -> DataFrame:
     """The rows of ``docs`` that the quality rules keep, with all their columns."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    return judge(rows, ngram_weights(docs, labels), min_score).where("kept").select("row.*")
+    return _judged(docs, rows, labels, min_score).where("kept").select("row.*")
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
