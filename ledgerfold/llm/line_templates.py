@@ -1,11 +1,12 @@
 """Line dedup with a log-template tree.
 
 Every line walks a tree of fixed depth: first by its number of tokens, then by
-its leading tokens, where numbers count as variable fields. The
-most frequent line of each leaf is the leaf's template; lines that agree with it
-in most places belong to it, the others stand for themselves. A template seen in
-several documents is boilerplate or copied text, and only the document with the
-smallest doc_id keeps its lines.
+its leading tokens, where numbers count as variable fields. Inside a leaf, lines
+that agree in most tokens have at least one run of tokens in common, so the most
+frequent line with a run is a template for the others that have it; those that
+agree with it token by token belong to it. A leaf has as many templates as its
+lines need. A template seen in several documents is boilerplate or copied text,
+and only the document with the smallest doc_id keeps its lines.
 
 Lines of fewer than ``MIN_TOKENS`` tokens are always kept. A null text stays
 null. Repeated rows of a doc_id are one document, and rows without a doc_id are
@@ -22,47 +23,62 @@ from ledgerfold.session import run_folder
 
 DEPTH = 3
 MIN_TOKENS = 3
-#: Places at which two lines of a leaf are compared: single tokens in short lines, runs of tokens in longer ones.
-PLACES = 10
-MIN_AGREEMENT = 0.8
+#: Per cent of its tokens in which a line agrees with its template.
+MIN_AGREEMENT = 80
 #: A document that keeps a smaller share of its words than this is a copy of others.
 MIN_KEPT_SHARE = 0.3
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
-    """Every line's place in the tree: doc_id, line_no, n_tokens, leaf, places (hashes) and line (their hash)."""
+    """Every line's place in the tree: doc_id, line_no, n_tokens, leaf, tokens (hashes) and line (their hash)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     masked = F.regexp_replace("line", "[0-9]+", "<*>")
     tokens = lines.select("doc_id", "line_no", F.array_remove(F.split(masked, " "), "").alias("tokens"))
     n = F.size("tokens")
-    places = F.greatest(F.least(n, F.lit(PLACES)), F.lit(1))
+    return tokens.select("doc_id", "line_no", n.alias("n_tokens"), F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
+                         F.transform("tokens", lambda x: F.hash(x)).alias("tokens"), F.xxhash64("tokens").alias("line"))
+
+
+def _runs(leaf: Column, tokens: Column) -> Column:
+    """Hashes of a line's runs of tokens, one more than the tokens in which it may differ from its template."""
+    n = F.size(tokens)
+    runs = F.floor(n * (100 - MIN_AGREEMENT) / 100 + 1e-6).cast("int") + 1
 
     def run(i: Column) -> Column:
-        start = F.floor(i * n / places).cast("int")
-        return F.xxhash64(F.slice("tokens", start + 1, F.floor((i + 1) * n / places).cast("int") - start))
+        start = F.floor(i * n / runs).cast("int")
+        return F.xxhash64(leaf, i, F.slice(tokens, start + 1, F.floor((i + 1) * n / runs).cast("int") - start))
+
+    return F.transform(F.sequence(F.lit(0), runs - 1), run)
+
 
-    parsed = tokens.select("doc_id", "line_no", n.alias("n_tokens"), F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
-                           F.transform(F.sequence(F.lit(0), places - 1), run).alias("places"))
-    return parsed.withColumn("line", F.xxhash64("places"))
+def template_members(kinds: DataFrame) -> DataFrame:
+    """(line, template) for every line of ``kinds`` (leaf, line, tokens, n) and each template that it belongs to, itself included."""
+    runs = kinds.select("line", "n", F.explode(_runs(F.col("leaf"), F.col("tokens"))).alias("run"))
+    leaders = runs.groupBy("run").agg(F.max(F.struct("n", "line")).alias("top"), F.count("*").alias("lines")).where("lines > 1")
+    pairs = (runs.join(leaders, "run").select("line", F.col("top.line").alias("template")).where("line <> template").distinct())
+    templates = kinds.select(F.col("line").alias("template"), F.col("tokens").alias("template_tokens"))
+    same = F.size(F.filter(F.zip_with("tokens", "template_tokens", lambda x, y: x == y), lambda x: x))
+    close = (pairs.join(kinds.select("line", "tokens"), "line").join(templates, "template")
+             .where(100 * same >= MIN_AGREEMENT * F.size("tokens")))
+    return close.select("line", "template").union(kinds.select("line", F.col("line").alias("template")))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
-    """Lines to drop, as (doc_id, line_no): their template also occurs in a document with a smaller id."""
+    """Lines to drop, as (doc_id, line_no): a template of theirs also occurs in a document with a smaller id."""
     spark = docs.sparkSession
-    parse_lines(docs.where("doc_id IS NOT NULL")).write.parquet(path := run_folder(spark, "line-templates"))
-    lines = spark.read.parquet(path).where(F.col("n_tokens") >= MIN_TOKENS)
+    parse_lines(docs.where("doc_id IS NOT NULL")).where(F.col("n_tokens") >= MIN_TOKENS).write.parquet(
+        path := run_folder(spark, "line-templates"))
+    lines = spark.read.parquet(path)
     shared = lines.groupBy("leaf").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    lines = lines.join(shared.select("leaf"), "leaf", "left_semi")
-    kinds = lines.groupBy("leaf", "line").agg(
-        F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("places").alias("places"))
-    leaders = kinds.groupBy("leaf").agg(F.max(F.struct("n", "line", "places")).alias("top"))
-    agree = F.aggregate(F.zip_with("places", "top.places", lambda x, y: (x == y).cast("int")), F.lit(0), lambda t, x: t + x)
-    placed = (kinds.join(leaders, "leaf").withColumn(
-        "template", F.when(agree >= MIN_AGREEMENT * F.size("places"), F.col("top.line")).otherwise(F.col("line"))))
-    recurring = (placed.groupBy("leaf", "template").agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
-                 .where("first_doc < last_doc").select("leaf", "template", "first_doc"))
-    drops = placed.select("leaf", "line", "template").join(recurring, ["leaf", "template"]).select("leaf", "line", "first_doc")
-    return lines.join(drops, ["leaf", "line"]).where("doc_id > first_doc").select("doc_id", "line_no")
+    (lines.join(shared.select("leaf"), "leaf", "left_semi").groupBy("leaf", "line")
+     .agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.first("tokens").alias("tokens"))
+     .write.parquet(path := run_folder(spark, "line-kinds")))
+    kinds = spark.read.parquet(path)
+    placed = template_members(kinds).join(kinds.select("line", "first_doc", "last_doc"), "line")
+    recurring = (placed.groupBy("template").agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
+                 .where("first_doc < last_doc").select("template", "first_doc"))
+    drops = placed.select("line", "template").join(recurring, "template").groupBy("line").agg(F.min("first_doc").alias("first_doc"))
+    return lines.select("doc_id", "line_no", "line").join(drops, "line").where("doc_id > first_doc").select("doc_id", "line_no")
 
 
 def drop_recurring_lines(docs: DataFrame) -> DataFrame:
