@@ -8,7 +8,8 @@ agree with it token by token belong to it. A leaf has as many templates as its
 lines need. A template seen in several documents is boilerplate or copied text,
 and only the document with the smallest doc_id keeps its lines.
 
-Lines of fewer than ``MIN_TOKENS`` tokens are always kept. A null text stays
+Tokens stand between white space; in scripts written without spaces, each
+character is one. Lines of fewer than ``MIN_TOKENS`` tokens are always kept. A null text stays
 null. Repeated rows of a doc_id are one document, and rows without a doc_id are
 left as they are.
 """
@@ -18,13 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerfold.llm.text import read_table
+from ledgerfold.llm.text import blank_words, read_table
 from ledgerfold.session import run_folder
 
 DEPTH = 3
 MIN_TOKENS = 3
 #: Per cent of its tokens in which a line agrees with its template.
 MIN_AGREEMENT = 80
+#: White space beyond ASCII, or a Thai, Lao, Burmese, Khmer, Japanese or Chinese letter. Looking ahead passes Latin text quickly.
+UNSPACED = ("(?=[^\\x00-\\x84\\xA1-\\u0DFF])(?:[\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]|"
+            "([\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]))")
 #: A document that keeps a smaller share of its words than this is a copy of others.
 MIN_KEPT_SHARE = 0.3
 
@@ -33,7 +37,9 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     """Every line's place in the tree: doc_id, line_no, n_tokens, leaf, tokens (hashes) and line (their hash)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     masked = F.regexp_replace("line", "[0-9]+", "<*>")
-    tokens = lines.select("doc_id", "line_no", F.array_remove(F.split(masked, " "), "").alias("tokens"))
+    # ASCII lines have as many bytes as characters and need no second search.
+    spaced = F.when(F.octet_length("line") > F.length("line"), F.regexp_replace(masked, UNSPACED, " $1 ")).otherwise(masked)
+    tokens = lines.select("doc_id", "line_no", blank_words(spaced).alias("tokens"))
     n = F.size("tokens")
     return tokens.select("doc_id", "line_no", n.alias("n_tokens"), F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
                          F.transform("tokens", lambda x: F.hash(x)).alias("tokens"), F.xxhash64("tokens").alias("line"))

@@ -1,4 +1,4 @@
-"""Recurring lines with variable fields and several templates in a leaf. All texts are made up for the test."""
+"""Recurring lines with variable fields, several templates in a leaf, and other scripts. All texts are made up for the test."""
 
 from __future__ import annotations
 
@@ -22,3 +22,8 @@ def test_a_leaf_has_several_templates(spark):
     first, second = "all rights kept by ann in this town here now", "all rights kept under law of that far land too"
     texts = [first, first, first, second, second.replace("far", "near")]
     assert left(spark, texts) == [first, "", "", second, ""]
+
+
+def test_tabs_and_scripts_without_spaces(spark):
+    for line in ("本作品采用知识共享许可协议进行许可", "สงวนลิขสิทธิ์ตามกฎหมาย", "name\tprice\tsize\tcolour"):
+        assert left(spark, [line, line + "\nown"]) == [line, "own"]
