@@ -5,7 +5,8 @@ Text length and punctuation outside links are summed per path and divided by the
 number of its blocks. The ratios are smoothed along the page, fused into one
 score per path, and paths that score well against the best one hold the
 article; headings, lists and quotes beside them belong to it. Parts that pages
-mark as menus, adverts, forms, comments and the like never count.
+mark as menus, adverts, forms, comments and the like don't count, unless they
+turn out to wrap the article.
 
 A null or empty page has an empty text. Repeated rows are read alike.
 """
@@ -30,7 +31,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Tags whose text is never part of an article.
 OUTSIDE = set("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea "
               "title video audio".split())
-#: Words in a class, id or role that mark such parts.
+#: Names that mark such parts as a class, id or role, also in front of a hyphen or underscore.
 MARKS = set("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
             "disqus footer menu nav navbar navigation newsletter notice notices pagination popup promo promoted related reply replies "
             "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
@@ -53,7 +54,11 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, tuple[int, ...]]] = []
+        #: Marked elements: whether the whole name is a mark, and their depth.
+        self.marked: list[tuple[bool, int]] = []
+        #: The marked elements around each block found.
+        self.around: list[tuple[int, ...]] = []
         self.found: list[tuple[tuple[str, ...], str, int]] = []
         self.parts: list[str] = []
         self.linked, self.in_link = 0, False
@@ -61,7 +66,8 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((tuple(tag for tag, _ in self.open), text, self.linked))
+            self.found.append((tuple(tag for tag, _, _ in self.open), text, self.linked))
+            self.around.append(self.open[-1][2] if self.open else ())
         self.parts, self.linked = [], 0
 
     def _close(self, tags: set[str], stops: set[str]) -> None:
@@ -85,13 +91,15 @@ class _Blocks(HTMLParser):
         self._close({"p"}, {"table", "td", "th", "button"})
         if tag in CLOSES:
             self._close(*CLOSES[tag])
-        inside = any(t in ARTICLE for t, _ in self.open)
-        words = {w for name, value in attrs if name in ("class", "id", "role") for w in re.split("[^a-z0-9]+", (value or "").lower())}
-        outside = tag in OUTSIDE or (tag == "header" and not inside) or (
-            tag not in ARTICLE | {"html", "body"} and bool(words & MARKS))
-        outside = outside or bool(self.open and self.open[-1][1])
+        inside = any(t in ARTICLE for t, _, _ in self.open)
+        names = {w for name, value in attrs if name in ("class", "id", "role") for w in (value or "").lower().split()}
+        outside = tag in OUTSIDE or (tag == "header" and not inside) or bool(self.open and self.open[-1][1])
+        marks = self.open[-1][2] if self.open else ()
         del self.open[MAX_DEPTH - 1:]
-        self.open.append((tag, outside))
+        if tag not in ARTICLE | {"html", "body"} and any(re.split("[-_]", name)[0] in MARKS for name in names):
+            marks += (len(self.marked),)
+            self.marked.append((bool(names & MARKS), len(self.open)))
+        self.open.append((tag, outside, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -105,6 +113,25 @@ class _Blocks(HTMLParser):
             self.parts.append(data)
             self.linked += len(data.strip()) * self.in_link
 
+    def blocks(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """The blocks found, without marked elements that don't wrap the article.
+
+        An element wraps it if it holds the page's only article or main tags, or
+        most of its text while a mark is just the first part of a name.
+        """
+        held: dict[int, int] = defaultdict(int)
+        tagged, free = set(), False
+        for (path, text, _), marks in zip(self.found, self.around):
+            free = free or (not marks and not ARTICLE.isdisjoint(path))
+            last = max((i for i, tag in enumerate(path) if tag in ARTICLE), default=-1) if marks else -1
+            for m in marks:
+                held[m] += len(text)
+                if last > self.marked[m][1]:
+                    tagged.add(m)
+        total = sum(len(text) for _, text, _ in self.found)
+        wraps = {m for m in held if (m in tagged and not free) or (not self.marked[m][0] and 2 * held[m] > total)}
+        return [block for block, marks in zip(self.found, self.around) if wraps.issuperset(marks)]
+
 
 def content_paths(blocks: list[tuple[tuple[str, ...], str, int]]) -> set[tuple[str, ...]]:
     """The paths whose smoothed and fused text and punctuation ratios reach THRESHOLD of the best."""
@@ -131,7 +158,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html[:end] + UNFINISHED.split(html[end:], maxsplit=1)[0])
     parser.close()
     parser.end_block()
-    blocks = parser.found
+    blocks = parser.blocks()
     if any(ARTICLE & set(path) for path, _, _ in blocks):
         blocks = [b for b in blocks if ARTICLE & set(b[0])]
     chosen = content_paths(blocks)
