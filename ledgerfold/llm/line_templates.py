@@ -29,8 +29,6 @@ MIN_AGREEMENT = 80
 #: White space beyond ASCII, or a Thai, Lao, Burmese, Khmer, Japanese or Chinese letter. Looking ahead passes Latin text quickly.
 UNSPACED = ("(?=[^\\x00-\\x84\\xA1-\\u0DFF])(?:[\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]|"
             "([\\u0E00-\\u0EFF\\u1000-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u4DBF\\u4E00-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}]))")
-#: A document that keeps a smaller share of its words than this is a copy of others.
-MIN_KEPT_SHARE = 0.3
 
 
 def parse_lines(docs: DataFrame) -> DataFrame:
@@ -102,9 +100,9 @@ def drop_recurring_lines(docs: DataFrame) -> DataFrame:
                          *(column.alias(name) for name, column in results.items()))
 
 
-def without_recurring_lines(docs: DataFrame, min_kept_share: float = MIN_KEPT_SHARE) -> DataFrame:
-    """``docs`` with recurring lines taken out; documents that lose nearly everything go, being copies of others."""
-    cleaned = drop_recurring_lines(docs).where(F.col("kept_share") >= min_kept_share)
+def without_recurring_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with recurring lines taken out; documents that lose all their words go, being copies of others."""
+    cleaned = drop_recurring_lines(docs).where((F.col("n_dropped") == 0) | (F.size(blank_words(F.col("text"))) > 0))
     return cleaned.select(docs.columns)
 
 

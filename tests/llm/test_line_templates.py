@@ -27,3 +27,9 @@ def test_a_leaf_has_several_templates(spark):
 def test_tabs_and_scripts_without_spaces(spark):
     for line in ("本作品采用知识共享许可协议进行许可", "สงวนลิขสิทธิ์ตามกฎหมาย", "name\tprice\tsize\tcolour"):
         assert left(spark, [line, line + "\nown"]) == [line, "own"]
+
+
+def test_a_short_text_beside_a_long_shared_one_stays(spark):
+    shared = "this long passage stands in both documents " * 20
+    rows = spark.createDataFrame([(1, shared), (2, shared + "\nmy own words"), (3, shared)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_templates.without_recurring_lines(rows).collect()} == {1: shared, 2: "my own words"}
