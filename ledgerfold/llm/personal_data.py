@@ -161,7 +161,8 @@ def made_up_examples(n: int = 600, seed: int = 7) -> Iterator[tuple[str, list[tu
         ("ip", lambda: ".".join(str(r.randint(0, 255)) for _ in range(4))),
         ("card", lambda: r.choice([number(16), number(15), " ".join(number(4) for _ in range(4)), "-".join(number(4) for _ in range(4))])),
         ("phone", lambda: r.choice([f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", f"+{number(2)} {number(3)} {number(7)}",
-                                    f"({number(3)}) {number(3)}-{number(4)}", f"+{number(11)}"])),
+                                    f"({number(3)}) {number(3)}-{number(4)}", f"+{number(11)}",
+                                    " ".join(["0" + number(1), *(number(2) for _ in range(4))])])),
         ("secret", lambda: "".join(r.choice("0123456789abcdef") for _ in range(r.choice([32, 40, 64])))),
         ("", lambda: r.choice([number(r.randint(1, 6)), f"{number(1)}.{number(1)}", f"{number(1)}.{number(1)}.{number(2)}", f"{number(2)}%",
                                f"{number(4)}-{number(2)}-{number(2)}", f"{number(2)}:{number(2)}", f"{number(3)},{number(3)}",
@@ -201,7 +202,7 @@ def all_spans(text: str, field: SpanField) -> tuple[dict[str, list[Span]], dict[
     k = 0
     for region in _REGION.finditer(text):
         tokens = [m.span() for m in _TOKEN.finditer(text, *region.span())]
-        if not any(len(_NOT_DIGITS.sub("", text[a:b])) >= 3 or "@" in text[a:b] for a, b in tokens):
+        if len(_NOT_DIGITS.sub("", region[0])) < 3 and "@" not in region[0]:
             continue
         for i, j, kind in field.decode(text, tokens):
             start, end = _core(text, tokens[i][0], tokens[j - 1][1])
