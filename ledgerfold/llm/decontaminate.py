@@ -5,7 +5,8 @@ that some benchmark item uses. A window of consecutive item words can only
 occur where its rarest terms stand at the right distance, so the index lists of
 the two rarest terms of each window are shifted to the item's start and
 intersected; what remains is compared word by word with the documents. Items
-whose rarest terms stand close together, in any order, are proximity matches.
+with a window whose rarest terms stand close together, in any order, are
+proximity matches.
 
 Documents are identified by doc_id: repeated rows count as one document. A null
 or empty text has no words, and an item without words never occurs. Items with
@@ -21,7 +22,7 @@ from ledgerfold.llm.text import ascii_lower, read_table
 from ledgerfold.session import run_folder
 
 WINDOW = 10
-#: Words of a document that must hold an item's rarest terms for a proximity match.
+#: Words of a document that must hold a window's rarest terms for a proximity match.
 NEAR_SPAN = 20
 NEAR_TERMS = 3
 #: Benchmark vocabularies up to this many terms are broadcast; larger ones join by shuffle.
@@ -98,15 +99,22 @@ def phrase_matches(docs: DataFrame, windows: DataFrame, index: DataFrame) -> Dat
 
 
 def proximity_matches(windows: DataFrame, index: DataFrame, span: int = NEAR_SPAN, terms: int = NEAR_TERMS) -> DataFrame:
-    """Items whose ``terms`` rarest words all stand within ``span`` words of a document: text_key, doc_id."""
-    words = (_ranked_terms(windows, index).select("text_key", F.explode("ranked").alias("x"))
-             .select("text_key", "x.n", "x.term").distinct())
-    rarest = (words.withColumn("rank", F.row_number().over(Window.partitionBy("text_key").orderBy("n", "term")))
-              .where(F.col("rank") <= terms))
-    placed = index.join(rarest.select("text_key", "term", "rank"), "term")
-    near = Window.partitionBy("text_key", "doc_id").orderBy("position").rangeBetween(0, span - 1)
-    return (placed.withColumn("near", F.size(F.collect_set("rank").over(near)))
-            .where(F.col("near") == terms).select("text_key", "doc_id").distinct())
+    """Items with a window whose ``terms`` rarest words all stand within ``span`` words of a document: text_key, doc_id.
+
+    Words that no document holds are passed over. Windows of fewer different words need all of them.
+    """
+    ranked = _ranked_terms(windows, index)
+    different = F.array_distinct(F.transform("ranked", lambda x: x["term"]))
+    known = F.array_distinct(F.transform(F.filter("ranked", lambda x: x["n"] > 0), lambda x: x["term"]))
+    needed = F.least(F.lit(terms), F.size(different))
+    # Neighbouring windows often share their rarest words.
+    sets = (ranked.select("text_key", needed.alias("needed"), F.sort_array(F.slice(known, 1, terms)).alias("rarest"))
+            .where(F.size("rarest") == F.col("needed")).distinct())
+    wanted = sets.select("text_key", "needed", F.xxhash64("rarest").alias("set"), F.explode("rarest").alias("term"))
+    placed = index.join(wanted, "term")
+    near = Window.partitionBy("text_key", "set", "doc_id").orderBy("position").rangeBetween(0, span - 1)
+    return (placed.withColumn("near", F.size(F.collect_set("term").over(near)))
+            .where(F.col("near") == F.col("needed")).select("text_key", "doc_id").distinct())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

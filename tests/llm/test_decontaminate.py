@@ -1,0 +1,14 @@
+"""Proximity matches of long items, unknown words and short items. All texts are made up for the test."""
+
+from __future__ import annotations
+
+from ledgerfold.llm import decontaminate
+
+
+def test_whole_copies_are_proximity_matches(spark):
+    item = " ".join(["rareone", *(f"common{i}" for i in range(30)), "raretwo", *(f"common{i}" for i in range(30)), "rarethree"])
+    bench = spark.createDataFrame([("long", item), ("unknown", "alpha beta gamma nowhere"), ("short", "delta epsilon")], "item_id string, text string")
+    texts = [item, "gamma x alpha beta", "epsilon x delta", " ".join(f"common{i}" for i in range(0, 30, 15))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near = {r.doc_id: r.near_ids for r in decontaminate.contamination(docs, bench).collect()}
+    assert near == {0: ["long"], 1: ["unknown"], 2: ["short"], 3: []}
