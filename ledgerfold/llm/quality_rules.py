@@ -17,20 +17,18 @@ ignored or passed through.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerfold.llm.text import BLANKS, blank_words, read_table
+from ledgerfold.session import run_folder
 
 BUCKETS = 1 << 20
-#: At most this many trusted documents give the target counts; only their ids are broadcast.
-TARGET_DOCS = 20_000
 #: Occurrences, spread as in the corpus, that every bucket has besides its own.
 PRIOR = 10
 #: Log ratios closer to zero than this count as zero.
 LEAST_WEIGHT = 1.0
-#: Weights are kept in tenths.
+#: Weights are kept in tenths, as small integers.
 STEPS = 10
 #: One of so many trusted documents is held out to set the cut.
 HELD_OUT = 5
@@ -55,45 +53,57 @@ def _hashed(docs: DataFrame) -> DataFrame:
             .withColumn("h2", _neighbours(F.col("h1"))))
 
 
-def trusted_ids(labels: DataFrame, limit: int = TARGET_DOCS) -> DataFrame:
-    """doc_id and held_out of documents judged good and not toxic, at most ``limit``, chosen by a hash of the id."""
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """doc_id and held_out of all documents judged good and not toxic; a hash of the id tells which are held out."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    chosen = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    return chosen.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    return good.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
 
 
-def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """Log ratio of target to corpus probability for each n-gram bucket.
+def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """One row with ``weights``: each n-gram bucket's log ratio of target to corpus probability, in steps.
 
     The corpus counts cover every document, the target counts the trusted ones
     that are not held out. Without any, every weight is zero.
     """
+    spark = docs.sparkSession
     target = trusted.where("NOT held_out").select("doc_id", F.lit(1).alias("trusted"))
-    grams = (_hashed(docs.select("doc_id", "text")).join(F.broadcast(target), "doc_id", "left")
+    grams = (_hashed(docs.select("doc_id", "text").join(target, "doc_id", "left"))
              .select("trusted", F.explode(F.concat("h1", "h2")).alias("h")))
-    counts = (grams.groupBy(F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
-              .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).toArrow())
-    bucket, n, t = (counts[name].to_numpy() for name in ("bucket", "n", "t"))
-    weights = np.zeros(buckets)
-    if t.sum():
-        share = t.sum() / n.sum()
-        ratios = np.log((t + PRIOR * share) / ((n + PRIOR) * share))
-        weights[bucket] = np.where(np.abs(ratios) >= LEAST_WEIGHT, ratios, 0)
-    return weights.tolist()
-
-
-def _score(weights: list[float]) -> Column:
+    (grams.groupBy(F.pmod("h", F.lit(buckets)).cast("int").alias("bucket"))
+     .agg(F.count("*").alias("n"), F.count("trusted").alias("t")).write.parquet(path := run_folder(spark, "ngram-counts")))
+    counts = spark.read.parquet(path)
+    totals = counts.agg((F.sum("t") / F.sum("n")).alias("share"))  # one row
+    ratio = F.log((F.col("t") + PRIOR * F.col("share")) / ((F.col("n") + PRIOR) * F.col("share")))
+    strong = (counts.crossJoin(F.broadcast(totals)).where("share > 0").withColumn("ratio", ratio)
+              .where(F.abs("ratio") >= LEAST_WEIGHT).select("bucket", F.round(STEPS * F.col("ratio")).cast("smallint").alias("weight")))
+    every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket")).join(strong, "bucket", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("weight", F.lit(0).cast("smallint")).alias("weight"))))
+    every.agg(in_order["weight"].alias("weights")).write.parquet(path := run_folder(spark, "ngram-weights"))
+    return spark.read.parquet(path)
+
+
+def as_constant(weights: DataFrame) -> Column:
+    """The one value of ``weights`` as a column for every row.
+
+    A session variable keeps the array out of the query's text; a joined row
+    would be copied for every document.
+    """
+    spark = weights.sparkSession
+    spark.sql("DECLARE OR REPLACE VARIABLE ngram_weights ARRAY<SMALLINT>")
+    spark.sql("SET VARIABLE ngram_weights = (SELECT weights FROM {weights})", weights=weights)
+    return F.expr("session.ngram_weights")
+
+
+def _score(weights: Column) -> Column:
     """Mean weight of the n-grams in ``h1`` and ``h2``."""
-    # Small whole numbers keep the table small where Spark sends it along with every task.
-    table = F.split(F.lit(",".join(str(round(STEPS * w)) for w in weights)), ",").cast("array<int>")
     grams = F.concat("h1", "h2")
-    total = F.aggregate(grams, F.lit(0).cast("long"), lambda t, h: t + F.get(table, F.pmod(h, F.lit(len(weights))).cast("int")))
+    total = F.aggregate(grams, F.lit(0).cast("long"), lambda t, h: t + F.get(weights, F.pmod(h, F.size(weights)).cast("int")))
     return F.when(F.size(grams) > 0, total / (STEPS * F.size(grams))).otherwise(0.0)
 
 
-def held_out_cut(docs: DataFrame, trusted: DataFrame, weights: list[float]) -> float:
+def held_out_cut(docs: DataFrame, trusted: DataFrame, weights: Column) -> float:
     """The score that all but ``MAX_LOST`` of the held-out documents reach, ``MIN_SCORE`` at most."""
-    held = docs.select("doc_id", "text").join(F.broadcast(trusted.where("held_out")), "doc_id", "left_semi")
+    held = docs.select("doc_id", "text").join(trusted.where("held_out"), "doc_id", "left_semi")
     scores = _hashed(held).where(F.size("words") >= MIN_WORDS).select(_score(weights).alias("score"))
     cut = scores.agg(F.percentile_approx("score", MAX_LOST)).first()[0]
     return MIN_SCORE if cut is None else min(cut, MIN_SCORE)
@@ -131,8 +141,11 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "h1", "h2")
 
 
-def judge(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -> DataFrame:
-    """Adds the statistics, ``score``, ``base_failed`` and ``kept`` to each row of doc_id and text."""
+def judge(docs: DataFrame, weights: Column, min_score: float = MIN_SCORE) -> DataFrame:
+    """Adds the statistics, ``score``, ``base_failed`` and ``kept`` to each row of doc_id and text.
+
+    ``weights`` is an array with the weight of each n-gram bucket, the same for every row.
+    """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return (with_statistics(docs)
             .withColumn("score", _score(weights))
@@ -146,7 +159,7 @@ def judge(docs: DataFrame, weights: list[float], min_score: float = MIN_SCORE) -
 def _judged(docs: DataFrame, rows: DataFrame, labels: DataFrame, min_score: float | None) -> DataFrame:
     """``rows`` judged by what ``docs`` and ``labels`` tell; without ``min_score`` the held-out documents set the cut."""
     trusted = trusted_ids(labels)
-    weights = ngram_weights(docs, trusted)
+    weights = as_constant(ngram_weights(docs, trusted))
     return judge(rows, weights, held_out_cut(docs, trusted, weights) if min_score is None else min_score)
 
 

@@ -46,7 +46,7 @@ def no_rows(df):
 def test_quality_statistics_match_brute_force(docs, spark):
     extra = [(100, "a b c a b c a b c d", None), (101, "x\nx\n \n \nx y\nx", None), (102, "# a$b |c|\x0bd", None)]
     texts = docs.select("doc_id", "text").union(spark.createDataFrame(extra, "doc_id long, text string, h string").drop("h"))
-    got = quality_rules.judge(texts, [0.0] * 10).collect()
+    got = quality_rules.judge(texts, F.lit([0] * 10)).collect()
     assert len(got) == texts.count()
     for r in got:
         text = r.text or ""
