@@ -8,6 +8,9 @@ agree with it token by token belong to it. A leaf has as many templates as its
 lines need. A template seen in several documents is boilerplate or copied text,
 and only the document with the smallest doc_id keeps its lines.
 
+Lines in which most tokens hold numbers, or fewer than ``MIN_TOKENS`` don't, are
+data rather than a template with fields: only equal ones recur.
+
 Tokens stand between white space; in scripts written without spaces, each
 character is one. Lines of fewer than ``MIN_TOKENS`` tokens are always kept. A null text stays
 null. Repeated rows of a doc_id are one document, and rows without a doc_id are
@@ -23,6 +26,8 @@ from ledgerfold.llm.text import blank_words, read_table
 from ledgerfold.session import run_folder
 
 DEPTH = 3
+#: What a number becomes.
+FIELD = "<*>"
 MIN_TOKENS = 3
 #: Per cent of its tokens in which a line agrees with its template.
 MIN_AGREEMENT = 80
@@ -34,13 +39,18 @@ UNSPACED = ("(?=[^\\x00-\\x84\\xA1-\\u0DFF])(?:[\\x85\\xA0\\u1680\\u2000-\\u200A
 def parse_lines(docs: DataFrame) -> DataFrame:
     """Every line's place in the tree: doc_id, line_no, n_tokens, leaf, tokens (hashes) and line (their hash)."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace("line", "[0-9]+", "<*>")
+    masked = F.regexp_replace("line", "[0-9]+", FIELD)
     # ASCII lines have as many bytes as characters and need no second search.
     spaced = F.when(F.octet_length("line") > F.length("line"), F.regexp_replace(masked, UNSPACED, " $1 ")).otherwise(masked)
-    tokens = lines.select("doc_id", "line_no", blank_words(spaced).alias("tokens"))
+    tokens = lines.select("doc_id", "line_no", "line", blank_words(spaced).alias("tokens"))
     n = F.size("tokens")
-    return tokens.select("doc_id", "line_no", n.alias("n_tokens"), F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH))).alias("leaf"),
-                         F.transform("tokens", lambda x: F.hash(x)).alias("tokens"), F.xxhash64("tokens").alias("line"))
+    constant = F.size(F.filter("tokens", lambda x: ~F.contains(x, F.lit(FIELD))))
+    # A line that is mostly numbers has a leaf of its own, where only equal lines meet.
+    alone = (constant < n) & ((constant < MIN_TOKENS) | (2 * constant < n))
+    return tokens.select("doc_id", "line_no", n.alias("n_tokens"),
+                         F.when(alone, F.xxhash64("line")).otherwise(F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH)))).alias("leaf"),
+                         F.transform("tokens", lambda x: F.hash(x)).alias("tokens"),
+                         F.when(alone, F.xxhash64("line")).otherwise(F.xxhash64("tokens")).alias("line"))
 
 
 def _runs(leaf: Column, tokens: Column) -> Column:

@@ -5,10 +5,11 @@ Text length and punctuation outside links are summed per path and divided by the
 number of its blocks. The ratios are smoothed along the page, fused into one
 score per path, and paths that score well against the best one hold the
 article; headings, lists and quotes beside them belong to it. Parts that pages
-mark as menus, adverts, forms, comments and the like don't count, unless they
-turn out to wrap the article.
+mark as menus, adverts, comments and the like don't count, nor do forms, unless
+they turn out to wrap the article.
 
-A null or empty page has an empty text. Repeated rows are read alike.
+A null or empty page has an empty text. Repeated rows are read alike; columns
+other than page_id, url and html are ignored.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i i
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags whose text is never part of an article.
-OUTSIDE = set("aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea "
+OUTSIDE = set("aside button canvas dialog footer head iframe menu nav noscript object script select style svg template textarea "
               "title video audio".split())
 #: Names that mark such parts as a class, id or role, also in front of a hyphen or underscore.
 MARKS = set("ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -39,6 +40,8 @@ ARTICLE = {"article", "main"}
 #: Tags that an opening tag closes, and the tags that stop the search for them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: Tags that hold running text; only a whole name marks them as something else.
+TEXT_TAGS = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 #: Tags that group parts of an article, such as lists.
 GROUPS = set("blockquote dl figure ol section table tbody thead tr ul".split())
 PUNCTUATION = re.compile("[.,;:!?。，、]")
@@ -55,7 +58,7 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, tuple[int, ...]]] = []
-        #: Marked elements: whether the whole name is a mark, and their depth.
+        #: Marked elements and forms: whether the whole name is a mark, and their depth.
         self.marked: list[tuple[bool, int]] = []
         #: The marked elements around each block found.
         self.around: list[tuple[int, ...]] = []
@@ -96,9 +99,11 @@ class _Blocks(HTMLParser):
         outside = tag in OUTSIDE or (tag == "header" and not inside) or bool(self.open and self.open[-1][1])
         marks = self.open[-1][2] if self.open else ()
         del self.open[MAX_DEPTH - 1:]
-        if tag not in ARTICLE | {"html", "body"} and any(re.split("[-_]", name)[0] in MARKS for name in names):
+        whole = bool(names & MARKS)
+        begun = tag not in TEXT_TAGS and any(re.split("[-_]", name)[0] in MARKS for name in names)
+        if tag not in ARTICLE | {"html", "body"} and (whole or begun or tag == "form"):
             marks += (len(self.marked),)
-            self.marked.append((bool(names & MARKS), len(self.open)))
+            self.marked.append((whole, len(self.open)))
         self.open.append((tag, outside, marks))
 
     def handle_endtag(self, tag: str) -> None:
@@ -114,10 +119,10 @@ class _Blocks(HTMLParser):
             self.linked += len(data.strip()) * self.in_link
 
     def blocks(self) -> list[tuple[tuple[str, ...], str, int]]:
-        """The blocks found, without marked elements that don't wrap the article.
+        """The blocks found, without marked elements and forms that don't wrap the article.
 
         An element wraps it if it holds the page's only article or main tags, or
-        most of its text while a mark is just the first part of a name.
+        most of its text while no whole name marks it.
         """
         held: dict[int, int] = defaultdict(int)
         tagged, free = set(), False

@@ -33,3 +33,10 @@ def test_a_short_text_beside_a_long_shared_one_stays(spark):
     shared = "this long passage stands in both documents " * 20
     rows = spark.createDataFrame([(1, shared), (2, shared + "\nmy own words"), (3, shared)], "doc_id long, text string")
     assert {r.doc_id: r.text for r in line_templates.without_recurring_lines(rows).collect()} == {1: shared, 2: "my own words"}
+
+
+def test_number_tables_stay_unless_they_are_equal(spark):
+    first, second = "Prices of this year\n99 3 45 60\n1 2 3 4", "Prices of this year\n7 8 9 10\n1 2 3 4\ntotal of 5 6 7 8 9"
+    third = "own words first\ntotal of 1 2 3 4 5"
+    assert left(spark, [first, second, third]) == [first, "7 8 9 10\ntotal of 5 6 7 8 9", third]
+    assert left(spark, ["page 3 of 9 printed on that day", "page 4 of 9 printed on that day\nown"]) == ["page 3 of 9 printed on that day", "own"]
