@@ -26,19 +26,18 @@ FROM card"""
 
 SLICE_SALES_SQL = _WITH + """
 SELECT p.category, f.country, CAST(sum(f.quantity) AS BIGINT) AS quantity, CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
-FROM fact f JOIN prod p ON p.productid = f.productid
-WHERE year(f.saledate) = 2021 AND f.city IS NOT NULL
+FROM fact f LEFT JOIN prod p ON p.productid = f.productid
+WHERE year(f.saledate) = 2021
 GROUP BY 1, 2 HAVING sum(f.revenue) > 0 ORDER BY 1, 2"""
 
 REVENUE_BY_SELLER_COUNTRY_YEAR_SQL = _WITH + """,
 seller AS (SELECT c.exid,
                   CASE WHEN c.storeid IS NULL THEN 'no country'
-                       WHEN c.repid IS NULL THEN NULL
                        ELSE coalesce(t.countryname, 'no country') END AS seller_country
            FROM cust c LEFT JOIN territories t ON t.territoryid = c.repterritory)
 SELECT s.seller_country, year(f.saledate) AS year, CAST(sum(f.quantity) AS BIGINT) AS quantity,
        CAST(sum(f.revenue) AS DECIMAL(38,2)) AS revenue
-FROM fact f JOIN seller s ON s.exid = f.customerid
+FROM fact f LEFT JOIN seller s ON s.exid = f.customerid
 GROUP BY 1, 2 ORDER BY 1, 2"""
 
 RECONCILE_REPORTS_SQL = _WITH + """,

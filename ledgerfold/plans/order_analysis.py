@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerfold.functions.money import MONEY, round_ratio
+from ledgerfold.operators.sequences import as_of_join
 from ledgerfold.plans.maintenance import run_apply_product_versions
 from ledgerfold.plans.warehouse import fact_sale_named, warehouse_for
 from ledgerfold.session import run_folder
@@ -83,17 +84,18 @@ def related_sales(src: Source) -> DataFrame:
 def reclassified_sales(facts: DataFrame, orders: DataFrame, versions: DataFrame) -> DataFrame:
     """Yearly sales by the category a product had when it was sold and the one it has now.
 
-    Sales are summed per product and order time before they meet the product's
-    versions; those before its first version belong to the first.
+    Sales are summed per product and order time before they meet the version valid
+    then; those before a product's first version belong to it.
     """
     sold = (facts.where("productid IS NOT NULL").select("salesorderid", "productid", "quantity", "revenue")
             .join(orders.select("salesorderid", "orderdate"), "salesorderid")
             .groupBy("productid", "orderdate").agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")))
-    versions = versions.select(F.col("exid").alias("productid"), "version", "category", "fromts", "tots")
+    versions = versions.select(F.col("exid").alias("productid"), "category", F.when(F.col("version") > 1, F.col("fromts")).alias("since"), "tots")
     now = versions.where("tots IS NULL").select("productid", F.col("category").alias("currentcategory"))
-    return (sold.join(versions, "productid")
-            .where("(version = 1 OR fromts <= orderdate) AND (tots IS NULL OR orderdate < tots)").join(now, "productid")
-            .groupBy(F.year("orderdate").alias("year"), "category", "currentcategory")
+    dated = as_of_join(sold, versions.drop("tots"), ["productid"], "orderdate", "since")
+    return (dated.groupBy("productid", F.year("orderdate").alias("year"), F.col("version.category").alias("category"))
+            .agg(F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue")).join(now, "productid")
+            .groupBy("year", "category", "currentcategory")
             .agg(F.sum("quantity").cast("long").alias("quantity"), F.sum("revenue").cast(MONEY).alias("revenue")))
 
 

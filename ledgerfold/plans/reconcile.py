@@ -72,3 +72,42 @@ def reconcile_category_revenue(src: Source, wh: Warehouse) -> DataFrame:
 def run_reconcile_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Real differences between operational and warehouse revenue by category and year."""
     return reconcile_category_revenue(Source(spark, sf_dir), warehouse_for(spark, sf_dir))
+
+
+#: Lengths of the order-number ranges whose checksums are compared, one after the other.
+RANGES = (1 << 16, 1 << 7)
+
+
+def _checksums(fact: DataFrame, length: int, side: str) -> DataFrame:
+    row = F.xxhash64(*fact.columns).cast("decimal(38,0)")
+    return (fact.groupBy(F.floor(F.col("salesorderid") / length).alias("range"))
+            .agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(row).alias("sum")).alias(side)))
+
+
+def reconcile_lines(stored: DataFrame, fresh: DataFrame, ranges: tuple[int, ...] = RANGES) -> DataFrame:
+    """Lines on which two facts with the same columns differ: missing, extra, repeated or changed in ``stored``.
+
+    Row checksums are summed per range of order numbers, and only ranges whose sums
+    differ are looked at again in shorter ranges. Single rows are compared just where the
+    shortest ranges differ, so equal facts cost two small aggregates. A null line id is a value.
+    """
+    fresh = fresh.select(stored.columns)
+    for length in ranges:
+        both = _checksums(stored, length, "a").join(_checksums(fresh, length, "b"), "range", "full")
+        differ = both.where(~F.col("a").eqNullSafe(F.col("b"))).select("range").checkpoint()
+        inside = F.floor(F.col("salesorderid") / length) == F.col("range")
+        stored, fresh = (side.join(differ, inside, "left_semi") for side in (stored, fresh))
+    row = F.xxhash64(*stored.columns)
+    rows = (stored.select("salesorderid", "salesorderdetailid", "revenue", row.alias("row"), F.lit(True).alias("old"))
+            .unionByName(fresh.select("salesorderid", "salesorderdetailid", "revenue", row.alias("row"), F.lit(False).alias("old"))))
+
+    def of(old: bool, column: str):
+        return F.max(F.when(F.col("old") == old, F.col(column)))
+
+    lines = rows.groupBy("salesorderid", "salesorderdetailid").agg(
+        F.count_if("old").alias("n"), F.count_if(~F.col("old")).alias("n_fresh"), of(True, "row").alias("a"), of(False, "row").alias("b"),
+        of(True, "revenue").alias("storedrevenue"), of(False, "revenue").alias("freshrevenue"))
+    difference = (F.when(F.col("n") == 0, "missing").when(F.col("n_fresh") == 0, "extra").when(F.col("n") > 1, "repeated")
+                  .when(F.col("a") != F.col("b"), "changed"))
+    return (lines.withColumn("difference", difference).where("difference IS NOT NULL")
+            .select("salesorderid", "salesorderdetailid", "difference", "storedrevenue", "freshrevenue"))

@@ -110,11 +110,18 @@ TABLES = {
 }
 
 
+CHANGES_AND_OFFERS = {
+    "shipment_changes": "changeid long, salesorderid long, changedat timestamp_ntz, shipdate timestamp_ntz",
+    "offer_products": "specialofferid long, productid long, modifieddate timestamp_ntz"}
+
+
 @pytest.fixture(scope="module")
 def edge(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("edge"))
     for name, rows in TABLES.items():
         spark.createDataFrame(rows, OPERATIONAL_SCHEMAS[name]).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    for name, schema in CHANGES_AND_OFFERS.items():
+        spark.createDataFrame([], schema).coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder, W.warehouse_for(spark, folder), oracle.duck(folder)
 
 
