@@ -30,6 +30,8 @@ PRIOR = 10
 LEAST_WEIGHT = 1.0
 #: Weights are kept in tenths, as small integers.
 STEPS = 10
+#: Up to so many trusted ids, about 30 MB, go to every task; more of them meet the documents in a shuffle.
+BROADCAST_IDS = 1_000_000
 #: One of so many trusted documents is held out to set the cut.
 HELD_OUT = 5
 #: Share of the held-out documents that may score below the cut.
@@ -56,7 +58,8 @@ def _hashed(docs: DataFrame) -> DataFrame:
 def trusted_ids(labels: DataFrame) -> DataFrame:
     """doc_id and held_out of all documents judged good and not toxic; a hash of the id tells which are held out."""
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    return good.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    marked = good.withColumn("held_out", F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0)
+    return F.broadcast(marked) if good.count() <= BROADCAST_IDS else marked
 
 
 def ngram_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
