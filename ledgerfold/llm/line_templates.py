@@ -44,9 +44,10 @@ def parse_lines(docs: DataFrame) -> DataFrame:
     spaced = F.when(F.octet_length("line") > F.length("line"), F.regexp_replace(masked, UNSPACED, " $1 ")).otherwise(masked)
     tokens = lines.select("doc_id", "line_no", "line", blank_words(spaced).alias("tokens"))
     n = F.size("tokens")
-    constant = F.size(F.filter("tokens", lambda x: ~F.contains(x, F.lit(FIELD))))
+    tokens = tokens.withColumn("constant", F.size(F.filter("tokens", lambda x: ~F.contains(x, F.lit(FIELD)))))
     # A line that is mostly numbers has a leaf of its own, where only equal lines meet.
-    alone = (constant < n) & ((constant < MIN_TOKENS) | (2 * constant < n))
+    mostly_numbers = (F.col("constant") < n) & ((F.col("constant") < MIN_TOKENS) | (2 * F.col("constant") < n))
+    tokens, alone = tokens.withColumn("alone", mostly_numbers), F.col("alone")
     return tokens.select("doc_id", "line_no", n.alias("n_tokens"),
                          F.when(alone, F.xxhash64("line")).otherwise(F.xxhash64(n, F.slice("tokens", 1, F.lit(DEPTH)))).alias("leaf"),
                          F.transform("tokens", lambda x: F.hash(x)).alias("tokens"),
