@@ -33,26 +33,29 @@ def full_name(first, last):
     return F.concat(first, F.lit(" "), last)
 
 
-def dim_year(spark: SparkSession, first: int, last: int) -> DataFrame:
-    """One row per calendar year; the key is the year's position from ``first``."""
+def dim_year(spark: SparkSession, first: int, last: int, origin: int | None = None) -> DataFrame:
+    """One row per calendar year; the key is the year's position from ``origin``, by default ``first``."""
     return (spark.range(first, last + 1)
-            .select((F.col("id") - first + 1).alias("yearid"), F.col("id").cast("int").alias("year")))
+            .select((F.col("id") - (origin or first) + 1).alias("yearid"), F.col("id").cast("int").alias("year")))
 
 
-def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> DataFrame:
-    """One row per day from ``start`` to ``end``; the key is the day's position.
+def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END,
+             origin: dt.date | None = None) -> DataFrame:
+    """One row per day from ``start`` to ``end``; the key is the day's position from ``origin``, by default ``start``.
 
     Keys are computed, not looked up, so the fact resolves its day with
-    arithmetic instead of a join.
+    arithmetic instead of a join. A calendar that grows backwards keeps its
+    origin and with it all keys; earlier days count down from zero.
     """
     days = (end - start).days + 1
+    origin = origin or start
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     return (spark.range(0, days)
-            .select((F.col("id") + 1).alias("dateid"), d.alias("_d"))
+            .select((F.col("id") + (start - origin).days + 1).alias("dateid"), d.alias("_d"))
             .select("dateid",
                     F.to_timestamp_ntz(F.col("_d").cast("string")).alias("datets"),
                     month_label("_d").alias("month"),
-                    (F.year("_d") - start.year + 1).cast("long").alias("yearid"),
+                    (F.year("_d") - origin.year + 1).cast("long").alias("yearid"),
                     F.lit(False).alias("holiday")))
 
 

@@ -124,15 +124,16 @@ def overwrite_customers(src: Source, old: DataFrame, salesperson: DataFrame) ->
 
     ``old`` is the dimension before the changes (customerid key, exid, ...);
     ``src`` holds all account rows. Existing accounts keep their keys; new
-    accounts get keys above the largest key used before.
+    accounts get keys above the largest key used before. Rows without an account
+    number are one member like any other.
     """
     values = D.customer_values(src, salesperson)
-    keys = old.select(F.col("exid"), F.col("customerid"))
-    merged = values.join(keys, "exid", "left")
+    keys = old.select(F.col("exid").alias("_old"), F.col("customerid"))
+    merged = values.join(keys, F.col("exid").eqNullSafe(F.col("_old")), "left").drop("_old")
     fresh = dense_keys(merged.where(F.col("customerid").isNull()).select("exid"), ["exid"], "_n")
     top = old.agg(F.coalesce(F.max("customerid"), F.lit(0)).alias("_top"))
-    new_keys = fresh.crossJoin(F.broadcast(top)).select("exid", (F.col("_top") + F.col("_n")).alias("_newkey"))  # one row
-    return (merged.join(new_keys, "exid", "left")
+    new_keys = fresh.crossJoin(F.broadcast(top)).select(F.col("exid").alias("_new"), (F.col("_top") + F.col("_n")).alias("_newkey"))  # one row
+    return (merged.join(new_keys, F.col("exid").eqNullSafe(F.col("_new")), "left")
             .select(F.coalesce("customerid", "_newkey").alias("customerid"), "name", "store", "salespersonid", "exid"))
 
 

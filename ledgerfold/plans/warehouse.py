@@ -153,7 +153,7 @@ def agg_by_country_table(sale: DataFrame, city: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- the build
 
-def _calendar_span(src: Source, start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
+def calendar_span(src: Source, start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:
     """Widen the calendar so every order day has a member."""
     row = src.order_headers.agg(F.min(F.to_date("orderdate")).alias("lo"),
                                 F.max(F.to_date("orderdate")).alias("hi")).first()
@@ -249,7 +249,7 @@ def build_warehouse(spark: SparkSession, src: Source, database: str, root: str,
     aggregates; every later step reads the stored tables, so each one starts
     from a short lineage.
     """
-    start, end = _calendar_span(src, start, end)
+    start, end = calendar_span(src, start, end)
     recreate_database(spark, database, f"{root}/catalog")
 
     def save(name: str, df: DataFrame, sort_by: list[str] | None = None) -> DataFrame:

@@ -42,6 +42,10 @@ class Source:
             return self.table(name)
         raise AttributeError(name)
 
+    def with_tables(self, **tables: DataFrame) -> Source:
+        """The same source with some tables exchanged."""
+        return Source(self.spark, self.folder, {**self._given, **tables})
+
     # -- one row per key --------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
