@@ -13,11 +13,11 @@ everything when no labelled document exists. Repeated rows are judged alike.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ FEATURES = 1 << 15
 SAMPLE_DOCS = 1_000
 PASSES = 3
 L1, L2, RATE = 0.5, 1.0, 0.5
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def ngram_counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +112,13 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
               .groupBy("feature").agg(F.sum("n").alias("n")).collect())
     seen = {r.feature: r.n for r in counts}
     idf = np.array([np.log((1 + seen.get(-1, 0)) / (1 + seen.get(i, 0))) + 1 for i in range(FEATURES)])
+    # Documents are taken in the order of their hashes. All but about twice the sample are left out before they meet in one task.
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    near = (labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang")  # one row per language
+            .where(place * F.col("size") < 2 * sample_docs + 100))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
+    chosen = (near.withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= sample_docs).select("doc_id").distinct())
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").mapInPandas(
         features, "lang string, doc_id string, features binary, counts binary").collect()

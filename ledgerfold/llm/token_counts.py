@@ -8,15 +8,21 @@ its worker has met, and encodes only what neither holds. No pre-token is shuffle
 for the count.
 
 Added tokens of the tokenizer, such as an end-of-text mark, count as one token
-where a text spells them out. A null text counts as empty. Repeated rows are
-counted alike.
+where a text spells them out. Texts with letters or digits newer than the Unicode
+version that the tokenizer may know are encoded whole, as their cuts can't be told
+beforehand. A null text counts as empty. Repeated rows are counted alike, and further
+columns are ignored.
 """
 
 from __future__ import annotations
 
 import os
+import re
+import sys
+import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from functools import cache
 
 import pandas as pd
 import regex
@@ -38,6 +44,16 @@ TOKEN_LIMIT = 1024
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+@cache
+def _newer_characters() -> re.Pattern:
+    """Finds letters and digits that the pattern module knows and Python's own, older tables don't."""
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    newer = [ord(c) for c in known if unicodedata.category(c) == "Cn"]
+    starts = [c for c, before in zip(newer, [-1, *newer]) if c != before + 1]
+    ends = [c for c, after in zip(newer, [*newer[1:], -1]) if c != after - 1]
+    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]" if newer else "(?!)")
+
+
 def _splitter(tokenizer: Tokenizer):
     """A function that cuts a text into pre-tokens; added tokens stay whole."""
     added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
@@ -85,15 +101,19 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, token_limit: int = TOKEN_
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Tokenizer.from_str(model)
         split, frequent, met = _splitter(encoder), table.value, {}
+        newer = _newer_characters()
         for batch in batches:
             counts = []
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 if len(met) > CACHE_SIZE:
                     met.clear()
-                parts = [split(text) for text in batch[start:start + TEXTS_AT_ONCE]]
+                texts = batch[start:start + TEXTS_AT_ONCE]
+                whole = [not text.isascii() and bool(newer.search(text)) for text in texts]
+                parts = [[] if odd else split(text) for text, odd in zip(texts, whole)]
                 new = list({t for tokens in parts for t in tokens if t not in frequent and t not in met})
                 met.update(zip(new, map(len, encoder.encode_batch_fast(new, add_special_tokens=False))))
-                counts += [sum(frequent.get(t) or met[t] for t in tokens) for tokens in parts]
+                counts += [len(encoder.encode(text, add_special_tokens=False)) if odd else sum(frequent.get(t) or met[t] for t in tokens)
+                           for text, odd, tokens in zip(texts, whole, parts)]
             yield pd.Series(counts, dtype="int64")
 
     text = F.coalesce("text", F.lit(""))

@@ -2,17 +2,20 @@
 
 A rule names a host and a path prefix, like ``example.com/de/``; it holds for
 the host and all its subdomains, and the longest rule that fits decides. Other
-urls are searched for the vocabulary in one pass with an Aho-Corasick automaton.
+urls are searched for the vocabulary in one pass with an Aho-Corasick automaton,
+from scheme to fragment and with percent escapes decoded.
 A term counts only as a whole word, so ``essex`` holds no ``sex``. One strict
 term, or ``MIN_SOFT`` different soft terms, block the url.
 
-A url that is null or has no ``://`` has an empty host and path, fits no rule
-and is allowed. Repeated rows are judged alike.
+A url that is null or has no ``://`` has an empty host and path and fits no rule;
+its terms count all the same. Repeated rows are judged alike, and further columns of
+the pages are ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -24,12 +27,18 @@ from ledgerfold.llm.text import ascii_lower, read_table
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 #: Words that hardly ever stand in the address of a page worth keeping.
-STRICT_TERMS = ["camgirls", "casino", "casinos", "escorts", "hentai", "jackpot", "porn", "porno", "sexcam", "spam", "viagra", "warez",
-                "xxx"]
+STRICT_TERMS = """
+    bdsm bukkake camgirl camgirls camsex casino casinos cialis cumshot deepfakes escort escorts fetish gangbang hentai hookup hookups
+    jackpot jackpots levitra masturbation milf milfs onlyfans porn porno pornos pornstar pornstars roulette sexcam sexcams sexshop
+    sextape spam spambot sportsbook stripchat striptease swingers torrentz upskirt viagra voyeur warez webcamsex xxx
+""".split()
 #: Words that are harmless alone and telling together.
-SOFT_TERMS = ["ad", "ads", "adult", "bet", "bets", "betting", "bonus", "cams", "cheap", "click", "coupon", "crack", "dating", "deals",
-              "discount", "farm", "free", "girls", "keygen", "loan", "loans", "nude", "pharmacy", "pills", "poker", "popup", "promo",
-              "replica", "sex", "sexy", "slots", "track", "tracker", "tracking", "win", "x"]
+SOFT_TERMS = """
+    ads adult adults adserver affiliate amateur babes banner bet bets betting bingo bonus brides cams cheap clickbait coupon coupons
+    crack cracked dating deals discount erotic erotica free gambling hack hot keygen lingerie loan loans lottery naked nude nudes
+    payday pharmacy pills poker popup popunder promo replica serial sex sexy singles slot slots steroids teens torrent track tracker
+    tracking voucher wager webcam
+""".split()
 MIN_SOFT = 2
 
 
@@ -58,7 +67,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, strict: list[str
     def part(group: int) -> Column:
         return F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit(""))
 
-    parsed = pages.select("page_id", ascii_lower(part(1)).alias("host"), part(2).alias("path"))
+    parsed = pages.select("page_id", ascii_lower(part(1)).alias("host"), part(2).alias("path"), "url")
     fitting = F.lit(None).cast("string")
     for rule in sorted(rules, key=lambda r: (len(r), r)):
         host, _, path = rule.partition("/")
@@ -69,9 +78,9 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES, strict: list[str
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         terms = automaton(strict, soft)
         for batch in batches:
-            yield pd.DataFrame([count_terms(text, terms) for text in batch], columns=["strict", "soft"])
+            yield pd.DataFrame([count_terms(unquote(url or "").lower(), terms) for url in batch], columns=["strict", "soft"])
 
-    searched = parsed.withColumn("rule", fitting).withColumn("terms", counts(F.lower(F.concat("host", "path"))))
+    searched = parsed.withColumn("rule", fitting).withColumn("terms", counts("url"))
     by_rule = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         by_rule = F.when(F.col("rule") == rule, verdict).otherwise(by_rule)

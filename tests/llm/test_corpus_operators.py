@@ -174,6 +174,14 @@ def test_token_counts_equal_the_library(docs):
     assert token_counts.count_tokens(no_rows(docs), path).count() == 0
 
 
+def test_token_counts_with_letters_newer_than_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = [f"{left}{chr(c)}{right}" for c in (0x558, 0x58b, 0x88f, 0xc5c, 0x11de0, 0x378, 0xe9) for left in ("the", "!", " ", "12") for right in ("end", "?!", " ")]
+    found = token_counts.count_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path)
+    assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(library.encode(t, add_special_tokens=False)) for i, t in enumerate(texts)}
+
+
 def test_url_rules_and_terms(spark):
     urls = {"https://News.Example.NET/en/x?q": ("news.example.net", "/en/x", "example.net/en/", "allow"), "http://a.net/": ("a.net", "/", "net/", "block"),
             "http://a.net": ("a.net", "", None, "allow"), "http://notexample.com/de/": ("notexample.com", "/de/", None, "allow"),
@@ -182,6 +190,23 @@ def test_url_rules_and_terms(spark):
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
     got = [(r.host, r.path, r.rule, r.verdict) for r in url_filter.judge_urls(pages).orderBy("page_id").collect()]
     assert got == list(urls.values())
+    assert url_filter.judge_urls(no_rows(pages)).count() == 0
+
+
+def test_url_terms_stand_anywhere_in_the_address(spark):
+    """Addresses made up for the test: harmless ones, unwanted ones, and random ones against a plain search."""
+    harmless = ["https://nationalparks.org/farm/track", "https://x.com/free", "https://essex.ac.uk/adult-education/courses", "https://hotels.org/cheap",
+                "https://scunthorpe.gov.uk/news?id=4", "https://museum.org/exhibits/nude-in-art", "https://tracks.org/betty?q=slots%2", "%%%"]
+    unwanted = ["https://a.org/go?to=%63asino", "https://a.org/a%20casino", "b.org/porn", "https://best-poker-bonus.org/", "https://a.org/#free-webcam",
+                "https://payday.org/loans", "https://a.org/?x=PILLS&y=Pharmacy"]
+    pages = spark.createDataFrame(list(enumerate(harmless + unwanted)), "page_id long, url string").withColumn("host", F.lit(1))
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(pages.union(pages)).collect()}
+    assert [got[i] for i in range(len(got))] == ["allow"] * len(harmless) + ["block"] * len(unwanted)
+    words, terms = ["free", "frees", "sex", "sexy", "casino", "é", "x", "1"], url_filter.automaton()
+    for _ in range(2000):
+        text = "".join(R.choice(words) + R.choice(["", "-", "/", "."]) for _ in range(6))
+        hits = [sum(bool(re.search(rf"(?<![^\W_]){t}(?![^\W_])", text)) for t in some if t in text) for some in (url_filter.STRICT_TERMS, url_filter.SOFT_TERMS)]
+        assert url_filter.count_terms(text, terms) == tuple(hits)
 
 
 def test_main_text_leaves_menus_adverts_and_comments():
@@ -215,7 +240,7 @@ def test_personal_data_patterns_and_added_spans():
 
 def test_languages_on_held_out_documents(spark, sf_mid):
     docs = spark.read.parquet(os.path.join(sf_mid, "documents.parquet"))
-    odd = spark.createDataFrame([(-1, None), (-2, "12 34 !"), (-3, "")], "doc_id long, text string")
+    odd = spark.createDataFrame([(-1, None), (-2, "12 34 !"), (-3, ""), (-4, "½ ² ①")], "doc_id long, text string")
     found = language_id.identify_languages(docs.unionByName(odd, allowMissingColumns=True))
     assert {(r.lang_pred, r.score) for r in found.where("doc_id < 0").collect()} == {("und", 0.0)}
     held = found.where("held_out AND doc_id >= 0").join(docs.select("doc_id", "lang"), "doc_id")
