@@ -21,7 +21,7 @@ import re
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pandas as pd
@@ -45,13 +45,17 @@ PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 
 
 @cache
-def _newer_characters() -> re.Pattern:
-    """Finds letters and digits that the pattern module knows and Python's own, older tables don't."""
+def _newer_characters() -> Callable[[str], bool]:
+    """Tells whether a text has letters or digits that the pattern module knows and Python's own, older tables don't."""
     known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
     newer = [ord(c) for c in known if unicodedata.category(c) == "Cn"]
+    if not newer:
+        return lambda text: False
     starts = [c for c, before in zip(newer, [-1, *newer]) if c != before + 1]
     ends = [c for c, after in zip(newer, [*newer[1:], -1]) if c != after - 1]
-    return re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]" if newer else "(?!)")
+    search = re.compile("[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends)) + "]").search
+    candidates = regex.compile(f"[{chr(newer[0])}-{chr(sys.maxunicode)}]+").findall  # one range is found much faster than many
+    return lambda text: bool(search("".join(candidates(text))))
 
 
 def _splitter(tokenizer: Tokenizer):
@@ -101,14 +105,14 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, token_limit: int = TOKEN_
     def lengths(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Tokenizer.from_str(model)
         split, frequent, met = _splitter(encoder), table.value, {}
-        newer = _newer_characters()
+        has_newer = _newer_characters()
         for batch in batches:
             counts = []
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 if len(met) > CACHE_SIZE:
                     met.clear()
                 texts = batch[start:start + TEXTS_AT_ONCE]
-                whole = [not text.isascii() and bool(newer.search(text)) for text in texts]
+                whole = [not text.isascii() and has_newer(text) for text in texts]
                 parts = [[] if odd else split(text) for text, odd in zip(texts, whole)]
                 new = list({t for tokens in parts for t in tokens if t not in frequent and t not in met})
                 met.update(zip(new, map(len, encoder.encode_batch_fast(new, add_special_tokens=False))))
