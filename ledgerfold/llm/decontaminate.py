@@ -5,7 +5,8 @@ that some benchmark item uses. A window of consecutive item words can only
 occur where its rarest terms stand at the right distance, so the index lists of
 the two rarest terms of each window are shifted to the item's start and
 intersected; what remains is compared word by word with the documents. Items
-whose rarest terms stand close together, in any order, are proximity matches.
+with a window whose rarest terms stand close together, in any order, are
+proximity matches; every exact match is one too.
 
 Documents are identified by doc_id: repeated rows count as one document. A null
 or empty text has no words, and an item without words never occurs. Items with
@@ -21,7 +22,7 @@ from ledgerfold.llm.text import ascii_lower, read_table
 from ledgerfold.session import run_folder
 
 WINDOW = 10
-#: Words of a document that must hold an item's rarest terms for a proximity match.
+#: Words of a document that must hold a window's rarest terms for a proximity match.
 NEAR_SPAN = 20
 NEAR_TERMS = 3
 #: Benchmark vocabularies up to this many terms are broadcast; larger ones join by shuffle.
@@ -61,22 +62,26 @@ def build_index(docs: DataFrame, windows: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _ranked_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Each window's distinct (offset, term) pairs with corpus counts, rarest first, as ``ranked``."""
+def rank_terms(windows: DataFrame, index: DataFrame, path: str) -> DataFrame:
+    """``windows`` with their words as ``ranked``, rarest first and then by place: structs of corpus count n, offset in the item and term.
+
+    The result is as large as the benchmark; it is stored at ``path`` and read back.
+    """
     counts = index.groupBy("term").agg(F.count("*").alias("n"))
     placed = windows.select("text_key", "start", F.posexplode("words").alias("k", "term"))
     ranked = F.sort_array(F.collect_list(F.struct(
         F.coalesce("n", F.lit(0)).alias("n"), (F.col("start") + F.col("k")).alias("offset"), "term")))
-    return placed.join(counts, "term", "left").groupBy("text_key", "start").agg(ranked.alias("ranked"))
+    (windows.join(placed.join(counts, "term", "left").groupBy("text_key", "start").agg(ranked.alias("ranked")), ["text_key", "start"])
+     .write.parquet(path))
+    return windows.sparkSession.read.parquet(path)
 
 
 def phrase_matches(docs: DataFrame, windows: DataFrame, index: DataFrame) -> DataFrame:
-    """Every occurrence of a window in a document: text_key, doc_id, position, length.
+    """Every occurrence of a ranked window in a document: text_key, doc_id, position, length.
 
     Positions count from the document's first split piece, as in the index.
     """
-    ranked = _ranked_terms(windows, index).where(F.col("ranked")[0]["n"] > 0)
-    pairs = ranked.select("text_key", "start", F.col("ranked")[0].alias("a"),
+    pairs = windows.where(F.col("ranked")[0]["n"] > 0).select("text_key", "start", F.col("ranked")[0].alias("a"),
                           F.coalesce(F.get("ranked", F.lit(1)), F.col("ranked")[0]).alias("b"))
     wanted = (pairs.select("text_key", F.explode(F.array("a", "b")).alias("x"))
               .select("text_key", "x.offset", "x.term").distinct())
@@ -86,7 +91,7 @@ def phrase_matches(docs: DataFrame, windows: DataFrame, index: DataFrame) -> Dat
              .join(pairs.select("text_key", "start", F.col("a.offset").alias("rarest"), F.col("b.offset").alias("second")),
                    ["text_key", "rarest"])
              .where(F.array_contains("offsets", F.col("second")))
-             .join(windows, ["text_key", "start"])
+             .join(windows.select("text_key", "start", "words"), ["text_key", "start"])
              .select("text_key", "doc_id", (F.col("shift") + F.col("start")).alias("position"), "words"))
     candidates = found.groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "position", "words")).alias("candidates"))
     read = (docs.select("doc_id", "text").join(candidates, "doc_id")
@@ -98,15 +103,22 @@ def phrase_matches(docs: DataFrame, windows: DataFrame, index: DataFrame) -> Dat
 
 
 def proximity_matches(windows: DataFrame, index: DataFrame, span: int = NEAR_SPAN, terms: int = NEAR_TERMS) -> DataFrame:
-    """Items whose ``terms`` rarest words all stand within ``span`` words of a document: text_key, doc_id."""
-    words = (_ranked_terms(windows, index).select("text_key", F.explode("ranked").alias("x"))
-             .select("text_key", "x.n", "x.term").distinct())
-    rarest = (words.withColumn("rank", F.row_number().over(Window.partitionBy("text_key").orderBy("n", "term")))
-              .where(F.col("rank") <= terms))
-    placed = index.join(rarest.select("text_key", "term", "rank"), "term")
-    near = Window.partitionBy("text_key", "doc_id").orderBy("position").rangeBetween(0, span - 1)
-    return (placed.withColumn("near", F.size(F.collect_set("rank").over(near)))
-            .where(F.col("near") == terms).select("text_key", "doc_id").distinct())
+    """Items of which some window's ``terms`` rarest words stand within ``span`` words of a document: text_key, doc_id.
+
+    Words that no document has are passed over. A window with fewer different
+    words needs all of them, and one of which the documents know fewer never matches.
+    """
+    known = F.array_distinct(F.transform(F.filter("ranked", lambda x: x["n"] > 0), lambda x: x["term"]))
+    groups = (windows.select("text_key", F.slice(known, 1, terms).alias("group"),
+                             F.least(F.lit(terms), F.size(F.array_distinct("words"))).alias("needed"))
+              .where(F.size("group") == F.col("needed")).select("text_key", F.array_sort("group").alias("group")).distinct())
+    by_term = groups.select("text_key", "group", F.explode("group").alias("term"))
+    wanted = by_term.groupBy("text_key", "term").agg(F.min(F.size("group")).alias("needed"))
+    ahead = Window.partitionBy("text_key", "doc_id").orderBy("position").rangeBetween(0, span - 1)
+    placed = (index.join(wanted, "term").withColumn("near", F.collect_set("term").over(ahead))
+              .where(F.size("near") >= F.col("needed")).select("text_key", "doc_id", "term", "near").distinct())
+    return (placed.join(by_term, ["text_key", "term"]).where(F.size(F.array_except("group", "near")) == 0)
+            .select("text_key", "doc_id").distinct())
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -120,6 +132,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     docs = docs.select("doc_id", "text")
     windows = benchmark_windows(benchmark, window)
     index = build_index(docs, windows, run_folder(spark, "phrase-index"))
+    windows = rank_terms(windows, index, run_folder(spark, "ranked-windows"))
     ids = benchmark.select(F.xxhash64("text").alias("text_key"), F.col("item_id").cast("string").alias("item_id")).distinct()
 
     hits = phrase_matches(docs, windows, index)

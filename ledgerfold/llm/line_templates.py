@@ -92,7 +92,10 @@ def recurring_lines(docs: DataFrame) -> DataFrame:
     placed = template_members(kinds).join(kinds.select("line", "first_doc", "last_doc"), "line")
     recurring = (placed.groupBy("template").agg(F.min("first_doc").alias("first_doc"), F.max("last_doc").alias("last_doc"))
                  .where("first_doc < last_doc").select("template", "first_doc"))
-    drops = placed.select("line", "template").join(recurring, "template").groupBy("line").agg(F.min("first_doc").alias("first_doc"))
+    # Stored first, so that the join below may split a line that very many documents share.
+    (placed.select("line", "template").join(recurring, "template").groupBy("line").agg(F.min("first_doc").alias("first_doc"))
+     .write.parquet(path := run_folder(spark, "recurring-lines")))
+    drops = spark.read.parquet(path)
     return lines.select("doc_id", "line_no", "line").join(drops, "line").where("doc_id > first_doc").select("doc_id", "line_no")
 
 

@@ -17,7 +17,8 @@ from __future__ import annotations
 import math
 import random
 import re
-from collections import defaultdict
+from array import array
+from collections import defaultdict, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +31,8 @@ Span = tuple[int, int]
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "secret")
 MAX_SPAN = 5
+#: Scores are remembered for this many spans of at most this many characters.
+KNOWN_SPANS, KNOWN_LENGTH = 50_000, 64
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -78,6 +81,7 @@ def base_spans(text: str) -> dict[str, list[Span]]:
 _REGION = re.compile(r"(?<!\S)[^\s]*[0-9@][^\s]*(?:[\x20][^\s]*[0-9@][^\s]*)*")
 _TOKEN = re.compile(r"[^\s]+")
 _EDGES = " .,;:!?\"'#*%&$|<>[]{}="
+_ONE_DIGIT = str.maketrans("012345678", "999999999")
 _SECRET_WORDS = {"token", "key", "secret", "password", "passwd", "pwd", "apikey", "api_key", "credential"}
 
 
@@ -88,6 +92,11 @@ def _core(text: str, start: int, end: int) -> Span:
     return start + left, max(start + left, start + len(inner.rstrip(_EDGES)))
 
 
+def _after_secret_word(text: str, start: int) -> bool:
+    """Whether the last word before ``start`` announces a credential."""
+    return bool(before := re.findall(r"[\w]+", text[max(0, start - 24):start].lower())) and before[-1] in _SECRET_WORDS
+
+
 def span_features(text: str, start: int, end: int, tokens: int) -> list[str]:
     """Features of a whole candidate span and of the word before it."""
     start, end = _core(text, start, end)
@@ -95,11 +104,11 @@ def span_features(text: str, start: int, end: int, tokens: int) -> list[str]:
     digits = sum(c in "0123456789" for c in inner)
     letters = sum(map(str.isalpha, inner))
     groups = [len(g) for g in re.findall("[0-9]+", inner)]
-    before = re.findall(r"[\w]+", text[max(0, start - 24):start].lower())[-1:]
     marks = "".join(c for c in "@+()./:-" if c in inner)
     return ["bias", f"digits {min(digits, 20)}", f"marks {marks}", f"groups {min(len(groups), 6)}", f"tokens {tokens}",
+            f"lengths {groups[:8]}", f"leading zero {inner.startswith('0')} {min(digits, 13)} {tokens}", f"uneven {len(groups) > 1 and len(set(groups[:-1])) > 1} {min(digits, 13)}",
             f"letters {min(letters, 1)} long {len(inner) >= 20}", f"hex {len(inner) >= 16 and letters > 0 < digits and inner.isalnum()}",
-            f"dotted {inner.count('.')} {max(groups, default=0) <= 3}", f"secret word {bool(before and before[0] in _SECRET_WORDS)}",
+            f"dotted {inner.count('.')} {max(groups, default=0) <= 3}", f"secret word {_after_secret_word(text, start)}",
             f"at {inner.count('@')} {'.' in inner.rpartition('@')[2]}", f"13+ digits only {digits >= 13 and not letters}"]
 
 
@@ -108,6 +117,7 @@ class SpanField:
 
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
+        self.known: dict[tuple[str, bool, bool, int], tuple[tuple[str, float], ...]] = {}
 
     def _scores(self, text: str, tokens: list[Span]) -> dict[tuple[int, int], tuple[list[str], dict[str, float]]]:
         out = {}
@@ -118,21 +128,48 @@ class SpanField:
                 out[i, j] = features, {k: sum(self.weights.get((k, f), 0.0) for f in features) for k in kinds}
         return out
 
-    def decode(self, text: str, tokens: list[Span]) -> list[tuple[int, int, str]]:
-        """The best segmentation."""
-        scores, best = self._scores(text, tokens), [(0.0, 0, "")] + [(-math.inf, 0, "")] * len(tokens)
-        for (i, j), (_, by_kind) in sorted(scores.items(), key=lambda x: x[0][1]):
-            for kind, score in by_kind.items():
-                best[j] = max(best[j], (best[i][0] + score, i, kind))
-        out, j = [], len(tokens)
+    def _kind_scores(self, text: str, start: int, end: int, tokens: int) -> tuple[tuple[str, float], ...]:
+        """Each kind with its score for one span. Short spans that differ in digits only are scored once."""
+        known = None
+        if end - start <= KNOWN_LENGTH:
+            first = _core(text, start, end)[0]
+            known = text[start:end].translate(_ONE_DIGIT), _after_secret_word(text, first), text[first:first + 1] == "0", tokens
+            if known in self.known:
+                return self.known[known]
+        features = span_features(text, start, end, tokens)
+        kinds = KINDS if tokens > 1 else ("", *KINDS)
+        scores = tuple((k, sum(self.weights.get((k, f), 0.0) for f in features)) for k in kinds)
+        if known and len(self.known) < KNOWN_SPANS:
+            self.known[known] = scores
+        return scores
+
+    def decode(self, text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+        """The personal data in the best segmentation of a stretch of text, as (start, end, kind).
+
+        Only a few bytes are kept for each token, so a stretch may be millions of tokens long.
+        """
+        starts, ends, firsts, kinds = array("q"), array("q"), array("q"), bytearray()
+        names, totals = ("", *KINDS), deque([0.0], MAX_SPAN)
+        for token in _TOKEN.finditer(text, start, end):
+            starts.append(token.start())
+            ends.append(token.end())
+            j = len(starts)
+            best = max((totals[-n] + score, j - n, kind) for n in range(1, len(totals) + 1)
+                       for kind, score in self._kind_scores(text, starts[j - n], token.end(), n))
+            totals.append(best[0])
+            firsts.append(best[1])
+            kinds.append(names.index(best[2]))
+        out, j = [], len(starts)
         while j:
-            _, i, kind = best[j]
-            out.append((i, j, kind))
+            i = firsts[j - 1]
+            if kinds[j - 1]:
+                out.append((starts[i], ends[j - 1], names[kinds[j - 1]]))
             j = i
         return out[::-1]
 
     def learn(self, text: str, tokens: list[Span], truth: list[tuple[int, int, str]], rate: float) -> None:
         """One gradient step on the log-likelihood of ``truth``, from forward and backward sums."""
+        self.known.clear()
         scores, n = self._scores(text, tokens), len(tokens)
         ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
         for (i, j), (_, by_kind) in sorted(scores.items(), key=lambda x: x[0][1]):
@@ -146,7 +183,7 @@ class SpanField:
                     self.weights[kind, f] += step
 
 
-def made_up_examples(n: int = 600, seed: int = 7) -> Iterator[tuple[str, list[tuple[str, str]]]]:
+def made_up_examples(n: int = 800, seed: int = 7) -> Iterator[tuple[str, list[tuple[str, str]]]]:
     """Short texts with their parts as (string, kind); all numbers, names and credentials are made up."""
     r = random.Random(seed)
 
@@ -161,12 +198,15 @@ def made_up_examples(n: int = 600, seed: int = 7) -> Iterator[tuple[str, list[tu
         ("ip", lambda: ".".join(str(r.randint(0, 255)) for _ in range(4))),
         ("card", lambda: r.choice([number(16), number(15), " ".join(number(4) for _ in range(4)), "-".join(number(4) for _ in range(4))])),
         ("phone", lambda: r.choice([f"+{number(1)} ({number(3)}) {number(3)}-{number(4)}", f"+{number(2)} {number(3)} {number(7)}",
-                                    f"({number(3)}) {number(3)}-{number(4)}", f"+{number(11)}",
+                                    f"({number(3)}) {number(3)}-{number(4)}", f"+{number(11)}", f"{number(3)}-{number(3)}-{number(4)}",
+                                    f"0{number(2)} {number(4)} {number(4)}", f"0{number(3)} {number(r.randint(6, 8))}", f"0{number(2)}/{number(7)}",
                                     " ".join(["0" + number(1), *(number(2) for _ in range(4))])])),
         ("secret", lambda: "".join(r.choice("0123456789abcdef") for _ in range(r.choice([32, 40, 64])))),
         ("", lambda: r.choice([number(r.randint(1, 6)), f"{number(1)}.{number(1)}", f"{number(1)}.{number(1)}.{number(2)}", f"{number(2)}%",
                                f"{number(4)}-{number(2)}-{number(2)}", f"{number(2)}:{number(2)}", f"{number(3)},{number(3)}",
-                               f"{name()}{number(2)}", f"@{name()}", f"{number(4)}-{number(4)}", f"{number(10)}"])),
+                               f"{name()}{number(2)}", f"@{name()}", f"{number(4)}-{number(4)}", f"{number(10)}",
+                               f"97{r.choice('89')}-{number(1)}-{number(2)}-{number(6)}-{number(1)}"])),
+        ("", lambda: " ".join(number(r.randint(1, 6)) for _ in range(r.randint(3, 12)))),
     ]
     for _ in range(n):
         parts = []
@@ -183,7 +223,7 @@ def fitted_field(passes: int = 4) -> SpanField:
             tokens, truth, at = [], [], text.index(" ") + 1
             for part, kind in parts:
                 own = [(at + m.start(), at + m.end()) for m in _TOKEN.finditer(part)]
-                if kind == "secret":
+                if kind in ("secret", ""):
                     truth += [(len(tokens) + k, len(tokens) + k + 1, "") for k in range(len(own) - 1)]
                     truth.append((len(tokens) + len(own) - 1, len(tokens) + len(own), kind))
                 else:
@@ -201,15 +241,13 @@ def all_spans(text: str, field: SpanField) -> tuple[dict[str, list[Span]], dict[
     every = {kind: list(base.get(kind, ())) for kind in KINDS}
     k = 0
     for region in _REGION.finditer(text):
-        tokens = [m.span() for m in _TOKEN.finditer(text, *region.span())]
         if len(_NOT_DIGITS.sub("", region[0])) < 3 and "@" not in region[0]:
             continue
-        for i, j, kind in field.decode(text, tokens):
-            start, end = _core(text, tokens[i][0], tokens[j - 1][1])
-            while k < len(taken) and taken[k][1] <= region.start():
+        for first, last, kind in field.decode(text, *region.span()):
+            start, end = _core(text, first, last)
+            while k < len(taken) and taken[k][1] <= start:
                 k += 1
-            overlaps = any(a < end and start < b for a, b in _from(taken, k, region.end()))
-            if kind and start < end and not overlaps:
+            if start < end and not any(a < end and start < b for a, b in _from(taken, k, end)):
                 every[kind].append((start, end))
     return base, {kind: sorted(spans) for kind, spans in every.items()}
 

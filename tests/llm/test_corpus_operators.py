@@ -106,6 +106,33 @@ def test_proximity_finds_rare_terms_in_any_order(spark):
     assert {r.doc_id: r.near_ids for r in decontaminate.contamination(rows, bench).collect()} == {1: ["q"], 2: []}
 
 
+def test_proximity_matches_brute_force(spark):
+    r = random.Random(11)
+    common, rare = [f"c{i}" for i in range(30)], [f"r{i}" for i in range(60)]
+
+    def text(n: int) -> str:
+        return " ".join(r.choice(common if r.random() < 0.8 else rare) for _ in range(n))
+
+    items = [text(n) for n in (1, 2, 5, 12, 30, 30)] + ["nowhere " + text(12), "nowhere"]
+    texts = [text(80) for _ in range(25)] + [f"{text(20)} {item} {text(20)}" for item in items]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts[:-2])), "doc_id long, text string")
+    counts = {}
+    for word in " ".join(texts[:-2]).split():
+        counts[word] = counts.get(word, 0) + 1
+    rows = {row.doc_id: row for row in decontaminate.contamination(docs, bench).collect()}
+    for doc_id, row in rows.items():
+        words, near = texts[doc_id].split(), set()
+        for item_id, item in enumerate(items):
+            for start in range(max(1, len(item.split()) - 9)):
+                window = item.split()[start:start + 10]
+                group = set(sorted({w for w in window if w in counts}, key=lambda w: (counts[w], window.index(w)))[:3])
+                if len(group) == min(3, len(set(window))) and any(group <= set(words[i:i + 20]) for i in range(len(words))):
+                    near.add(str(item_id))
+        assert set(row.item_ids) <= set(row.near_ids), doc_id
+        assert set(row.near_ids) == near, doc_id
+
+
 def test_near_duplicates_match_all_pairs(docs):
     texts = {r.doc_id: r.text for r in docs.collect()}
     prints = {i: simhash.fingerprint(t) for i, t in texts.items()}
