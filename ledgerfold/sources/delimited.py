@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerfold.session import checkpoint_root
+from ledgerfold.session import run_folder
 
 _LOW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -27,21 +27,23 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     Each task reads whole lines of one or more file splits. A line's number
     is its index inside its split plus the lines of all earlier splits of
     the same file; only one row per split travels to compute those offsets.
-    The numbered lines are checkpointed so the offsets and the numbering
-    come from one materialisation.
+    The lines are stored once, as compressed Parquet, so the offsets and the
+    numbering come from one reading and later passes need no shuffle.
     """
-    checkpoint_root(spark)
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select("value", F.col("_metadata.file_name").alias("file"),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_blk"),
                    F.spark_partition_id().cast("long").alias("_pid"),
                    F.monotonically_increasing_id().alias("_mid")))
-    raw = raw.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS)).checkpoint(eager=True)
+    raw = raw.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOW_BITS)).drop("_pid", "_mid")
+    stored = run_folder(spark, "raw-lines")
+    raw.write.parquet(stored)
+    raw = spark.read.schema(raw.schema).parquet(stored)
     splits = raw.groupBy("_path", "_blk").agg(F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy("_path").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (raw.join(splits, ["_path", "_blk"])
+    return (raw.join(F.broadcast(splits), ["_path", "_blk"])  # one row per split
             .select("file", "_path", (F.col("_idx") - F.col("_first") + F.col("_before") + 1).alias("lineno"), "value"))
 
 
@@ -53,12 +55,12 @@ def decode_lines(raw: DataFrame, encoding: str | None = None) -> DataFrame:
         return raw.select("file", "_path", "lineno", text.alias("value"))
     per_file = raw.groupBy("_path").agg(F.bool_and(F.is_valid_utf8("value")).alias("_utf8"))
     text = F.when(F.col("_utf8"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-    return raw.join(per_file, "_path").select("file", "_path", "lineno", text.alias("value"))
+    return raw.join(F.broadcast(per_file), "_path").select("file", "_path", "lineno", text.alias("value"))  # one row per file
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Strip trailing carriage returns; drop lines left empty (a line of blanks stays)."""
-    stripped = F.regexp_replace(F.col("value"), "\r+$", "")
+    stripped = F.rtrim(F.col("value"), F.lit("\r"))
     return lines.select("file", "_path", "lineno", stripped.alias("line")).where(F.col("line") != "")
 
 
@@ -75,7 +77,9 @@ def parse_fields(lines: DataFrame, schema: T.StructType, sep: str = "\t") -> tup
     with the declared schema, and rejected lines with file, lineno, line and
     the reason.
     """
-    fields = F.split(F.col("line"), sep, -1)
+    # explode makes the fields a column of their own, so a line is split once and not again for every field
+    lines = lines.select("*", F.explode(F.array(F.split("line", sep, -1))).alias("_fields"))
+    fields = F.col("_fields")
     n = len(schema.fields)
     raw = [fields.getItem(i) for i in range(n)]
     values = [F.when(r == "", F.lit(None).cast(f.dataType)).otherwise(r.try_cast(f.dataType)).alias(f.name)

@@ -40,6 +40,19 @@ def test_export_lines(spark, scratch):
     assert bad == [("a.tsv", 6), ("a.tsv", 7), ("b.tsv", 2)]
 
 
+def test_loading_exports_shuffles_no_lines(spark, scratch):
+    _write(f"{scratch}/n/a.tsv", b"1\tab\r\n2\tcd\n")  # made-up export file
+    schema = T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows, _ = load_delimited(spark, f"{scratch}/n", schema)
+        assert sorted(map(tuple, rows.collect())) == [(1, "ab"), (2, "cd")]
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_line_numbers_across_splits(spark, scratch):
     body = "".join(f"{i}\tline {i}\n" for i in range(1, 20001)).encode()
     _write(f"{scratch}/big/x.tsv", body)
