@@ -87,3 +87,11 @@ def test_names_are_keys_and_calendar_is_whole_years(spark, tmp_path):
     # sales without a seller country form one group, and no sale is lost
     sliced = cube.slice_sales(wh, ["seller_country"], measures=["revenue"])
     assert sliced.agg(F.sum("revenue")).first()[0] == wh.sale.agg(F.sum("revenue")).first()[0]
+
+
+def test_lines_are_dealt_out_before_they_are_grouped(spark):
+    lines = [(1, 1, None, 1, 777, 1, D("1.0000"), D("0.0000"), edge.TS)] * 2
+    src = Source(spark, "", {"order_lines": spark.createDataFrame(lines, OPERATIONAL_SCHEMAS["order_lines"])})
+    assert src.lines.count() == 1
+    plan = src.lines._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
