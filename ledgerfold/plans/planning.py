@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from itertools import product
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +24,10 @@ AGGREGATE_LEVELS = {
     "currency": ("currency", "all"),
     "shipmethod": ("shipmethod", "all"),
 }
-#: Groups in which the sketches of all tasks are first merged.
-MERGE_GROUPS = 64
+#: Every combination of levels, one level of each dimension.
+COMBINATIONS = list(product(*AGGREGATE_LEVELS.values()))
+#: Tasks whose sketches are merged first.
+MERGED_TASKS = 64
 
 
 def _sales_by_level(wh: Warehouse) -> DataFrame:
@@ -42,25 +49,63 @@ def _sales_by_level(wh: Warehouse) -> DataFrame:
     return named.select(*(F.coalesce(F.col(level).cast("long"), F.lit(-1)).alias(level) for level in levels))
 
 
+def _smallest(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` smallest distinct hashes in ascending order; sorting is several times faster than ``np.unique``."""
+    hashes = np.sort(hashes)
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])][:size] if len(hashes) else hashes
+
+
+def _sketch_groups(size: int):
+    """A ``mapInArrow`` function: the ``size`` smallest distinct group hashes of every combination among a task's rows.
+
+    A group's hash is the sum of its members' hashes, so a combination costs one addition a row.
+    """
+    def sketch(batches):
+        kept = [np.empty(0, np.uint64) for _ in COMBINATIONS]
+        full = [False] * len(COMBINATIONS)
+        for batch in batches:
+            sums = [np.zeros(batch.num_rows, np.uint64)]
+            for levels in AGGREGATE_LEVELS.values():
+                members = [None if level == "all" else batch.column(level).to_numpy().view(np.uint64) for level in levels]
+                sums = [s if m is None else s + m for s in sums for m in members]
+            for i, hashes in enumerate(sums):
+                if full[i]:
+                    hashes = hashes[hashes < kept[i][size - 1]]
+                kept[i] = np.concatenate([kept[i], hashes])
+                if len(kept[i]) > 2 * size:
+                    kept[i] = _smallest(kept[i], size)
+                    full[i] = len(kept[i]) == size
+        part = TaskContext.get().partitionId() // MERGED_TASKS
+        for i, hashes in enumerate(kept):
+            yield pa.RecordBatch.from_pydict({"i": pa.array([i], pa.int32()), "part": pa.array([part], pa.int32()),
+                                              "hashes": pa.array([_smallest(hashes, size).tobytes()], pa.binary())})
+    return sketch
+
+
+def _merge_sketches(size: int):
+    """An ``applyInPandas`` function: one sketch of all the rows that a combination's sketches cover."""
+    def merge(sketches: pd.DataFrame) -> pd.DataFrame:
+        hashes = _smallest(np.frombuffer(b"".join(sketches["hashes"]), np.uint64), size)
+        groups = len(hashes) if len(hashes) < size else round((size - 1) * 2.0**64 / float(hashes[-1]))
+        return pd.DataFrame({"i": sketches["i"].iloc[:1], "hashes": [hashes.tobytes()], "rowcount": [groups]})
+    return merge
+
+
 def size_candidate_aggregates(wh: Warehouse, lg_k: int = 14) -> DataFrame:
     """The estimated rows of the sales fact grouped at every combination of levels.
 
-    One pass over the fact feeds a HyperLogLog sketch per combination (2^lg_k
-    buckets, about 0.8 % relative error). Sketches of a few tasks are merged
-    first, so that no task has to read those of all others.
+    One pass over the fact feeds a sketch per combination: the 2^lg_k smallest
+    hashes of its groups. Fewer groups are counted exactly; of more, the largest
+    hash kept tells their number with about 0.8 % relative error. Sketches of a few
+    tasks are merged first, so that no task has to read those of all others.
     """
-    combinations = [()]
-    for levels in AGGREGATE_LEVELS.values():
-        combinations = [(*c, level) for c in combinations for level in levels]
-
-    def group(combination: tuple[str, ...]) -> Column:
-        return F.xxhash64(F.lit(0), *(F.col(level) for level in combination if level != "all"))
-
-    sales = _sales_by_level(wh).withColumn("part", F.spark_partition_id() % MERGE_GROUPS)
-    merged = sales.groupBy("part").agg(*(F.hll_sketch_agg(group(c), lg_k).alias(f"s{i}") for i, c in enumerate(combinations)))
-    each = merged.select(F.posexplode(F.array(*(f"s{i}" for i in range(len(combinations))))).alias("i", "sketch"))
-    sizes = each.groupBy("i").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("rowcount"))
-    names = F.array(*(F.array(*map(F.lit, c)) for c in combinations))
+    size = 2**lg_k
+    sales = _sales_by_level(wh)
+    hashed = sales.select(*(F.xxhash64(F.lit(level), F.col(level)).alias(level) for level in sales.columns))
+    sketches = hashed.mapInArrow(_sketch_groups(size), "i int, part int, hashes binary")
+    merged = sketches.groupBy("i", "part").applyInPandas(_merge_sketches(size), "i int, hashes binary, rowcount long")
+    sizes = merged.groupBy("i").applyInPandas(_merge_sketches(size), "i int, hashes binary, rowcount long").select("i", "rowcount")
+    names = F.array(*(F.array(*map(F.lit, c)) for c in COMBINATIONS))
     candidates = wh.spark.range(1).select(F.posexplode(names).alias("i", "levels"))
     return (candidates.join(sizes, "i", "left")
             .select(*(F.col("levels")[k].alias(name) for k, name in enumerate(AGGREGATE_LEVELS)),

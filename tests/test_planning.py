@@ -47,6 +47,16 @@ def test_country_groups_are_counted_by_name(spark, sf_small):
     assert abs(got.first()["rowcount"] - exact) <= max(0.05 * exact, 2)
 
 
+def test_groups_that_fit_a_sketch_are_counted_exactly(spark, sf_small):
+    wh = warehouse_for(spark, sf_small)
+    got = {tuple(r)[:6]: r["rowcount"] for r in planning.size_candidate_aggregates(wh, lg_k=13).collect()}
+    for levels, columns in {("product", "day", "customer", "all", "all", "all"): ["productid", "dateid", "customerid"],
+                            ("product", "all", "customer", "all", "all", "all"): ["productid", "customerid"],
+                            ("product", "day", "all", "all", "all", "all"): ["productid", "dateid"]}.items():
+        exact = wh.sale.select(*columns).distinct().count()
+        assert 1000 < exact < 2**13 and got[levels] == exact
+
+
 def test_an_empty_fact_has_no_groups(spark, sf_small):
     wh = warehouse_for(spark, sf_small)
     empty = replace(wh, tables=wh.tables | {"sale": wh.sale.limit(0)})
