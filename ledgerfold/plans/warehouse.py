@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerfold.functions.calendar import CALENDAR_END, CALENDAR_START
 from ledgerfold.functions.money import MONEY, PRICE_SUM, line_revenue, round_money
+from ledgerfold.operators.keys import deal_out
 from ledgerfold.plans import dimensions as D
 from ledgerfold.plans.steps import run_in_order
 from ledgerfold.session import input_fingerprint, input_tag, run_folder, workspace
@@ -138,17 +139,13 @@ def agg_by_year_category_table(sale: DataFrame, datet: DataFrame, product: DataF
 def agg_by_country_table(sale: DataFrame, city: DataFrame) -> DataFrame:
     """Sales summed by day, currency, ship method, product and ship-to country.
 
-    The fact is first summed per city, so the join to the city dimension
-    sees one row per group instead of one per line.
+    Few lines share a group, so they are dealt out by group before they are summed.
     """
-    keys = ["dateid", "currencyid", "shipmethodid", "productid"]
-    per_city = (sale.where(F.col("cityid").isNotNull())
-                .groupBy(*keys, "cityid").agg(*_measures()))
-    return (per_city.join(city.select("cityid", "countryid"), "cityid", "left")
-            .groupBy(*keys, "countryid")
-            .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("price").cast(PRICE_SUM).alias("price"),
-                 F.sum("revenue").cast(MONEY).alias("revenue")))
+    keys = ["dateid", "currencyid", "shipmethodid", "productid", "countryid"]
+    lines = (sale.where(F.col("cityid").isNotNull())
+             .join(city.select("cityid", "countryid"), "cityid", "left")
+             .select(*keys, "quantity", "price", "revenue"))
+    return deal_out(lines, *keys).groupBy(*keys).agg(*_measures())
 
 
 # ---------------------------------------------------------------- the build

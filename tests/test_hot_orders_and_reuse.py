@@ -95,3 +95,9 @@ def test_lines_are_dealt_out_before_they_are_grouped(spark):
     assert src.lines.count() == 1
     plan = src.lines._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_sales_by_country_are_shuffled_once(spark, sf_small):
+    wh = W.warehouse_for(spark, sf_small)
+    plan = W.agg_by_country_table(wh.sale, wh.city)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
