@@ -143,3 +143,8 @@ def test_decode_paths_by_brute_force(source):
     want = {pid: _decode_by_hand(node) for pid, node in con.execute("SELECT productid, documentnode FROM products").fetchall()}
     assert got == want
     oracle.assert_same(OP.decode_hierarchy_paths(src), con, S.DECODE_HIERARCHY_PATHS_SQL)
+
+
+def test_keys_are_dealt_out_before_they_are_counted(spark, sf_small):
+    plan = Q.key_violations(Source(spark, sf_small).order_lines, "order_lines", ("salesorderdetailid",))._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate(keys=[salesorderdetailid") < plan.index("Exchange hashpartitioning(salesorderdetailid")
