@@ -148,3 +148,14 @@ def test_decode_paths_by_brute_force(source):
 def test_keys_are_dealt_out_before_they_are_counted(spark, sf_small):
     plan = Q.key_violations(Source(spark, sf_small).order_lines, "order_lines", ("salesorderdetailid",))._jdf.queryExecution().sparkPlan().toString()
     assert plan.rindex("HashAggregate(keys=[salesorderdetailid") < plan.index("Exchange hashpartitioning(salesorderdetailid")
+
+
+def test_full_rows_are_not_shuffled_to_meet_few_bad_values(spark, sf_small):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "32k")
+    try:
+        plan = Q.violating_rows(Source(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(name, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
