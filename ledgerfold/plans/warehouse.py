@@ -32,7 +32,7 @@ from ledgerfold.operators.keys import deal_out
 from ledgerfold.plans import dimensions as D
 from ledgerfold.plans.steps import run_in_order
 from ledgerfold.session import input_fingerprint, input_tag, run_folder, workspace
-from ledgerfold.sources.catalog import recreate_database, save_table
+from ledgerfold.sources.catalog import recreate_database, save_table, stored_values
 from ledgerfold.sources.tables import Source, orders_with_lines
 
 # Warehouse tables in the order they are written: dimensions, fact, aggregates.
@@ -191,14 +191,26 @@ KEY_REFERENCES = [
 ]
 
 
+def lines_of_known_orders(src: Source) -> DataFrame:
+    """Order lines whose order has a header, exported copies collapsed.
+
+    The few unknown orders are found from ids alone, so the lines themselves are
+    shuffled once, to drop copies, and not again to meet the headers.
+    """
+    ids = src.order_lines.select("salesorderid").distinct()
+    unknown = stored_values(ids.join(src.order_headers.select("salesorderid"), "salesorderid", "left_anti"))
+    lines = src.order_lines.where("salesorderid IS NOT NULL").join(unknown, "salesorderid", "left_anti")
+    return src.with_tables(order_lines=lines).lines
+
+
 def verify_warehouse(tables: dict[str, DataFrame], src: Source) -> DataFrame:
     """Failed checks of a build, as (check, detail); empty when the build is sound.
 
     Every fact and aggregate key must resolve to its dimension, both
     aggregates must total to the fact rows they cover, and the fact's lines
     must total to the distinct source lines of known orders. Keys are
-    collapsed to distinct values before the anti joins, and all checks run
-    as one job.
+    collapsed to distinct values before the anti joins. Lines of unknown orders
+    are sought first; then all checks run as one job.
     """
     spark = src.spark
     parts = []
@@ -222,10 +234,8 @@ def verify_warehouse(tables: dict[str, DataFrame], src: Source) -> DataFrame:
         parts.append(a.crossJoin(b).select(F.lit(f"{name} totals").alias("check"),  # one row each
                                            F.concat_ws(" / ", F.col("a.r").cast("string"), F.col("b.r").cast("string")).alias("detail"),
                                            (~same).alias("failed")))
-    known = src.order_headers.select("salesorderid").distinct()
-    lines = src.lines.join(known, "salesorderid", "left_semi")
-    src_tot = lines.agg(F.sum("orderqty").cast("long").alias("q"), F.sum("unitprice").cast(PRICE_SUM).alias("p"),
-                        F.count(F.lit(1)).alias("n")).alias("s")
+    src_tot = lines_of_known_orders(src).agg(F.sum("orderqty").cast("long").alias("q"), F.sum("unitprice").cast(PRICE_SUM).alias("p"),
+                                             F.count(F.lit(1)).alias("n")).alias("s")
     fact_tot = totals(sale.where(F.col("salesorderdetailid").isNotNull())).alias("f")
     same = (F.col("s.q").eqNullSafe(F.col("f.q")) & F.col("s.p").eqNullSafe(F.col("f.p")) & (F.col("s.n") == F.col("f.n")))
     parts.append(src_tot.crossJoin(fact_tot).select(F.lit("sale lines against source lines").alias("check"),  # one row each

@@ -101,3 +101,13 @@ def test_sales_by_country_are_shuffled_once(spark, sf_small):
     wh = W.warehouse_for(spark, sf_small)
     plan = W.agg_by_country_table(wh.sale, wh.city)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_lines_of_known_orders_are_shuffled_once(spark):
+    """Two copies of a line, and a line whose order is unknown."""
+    lines = [(1, 1, None, 1, 777, 1, D("1.0000"), D("0.0000"), edge.TS)] * 2 + [(2, 2, None, 1, 777, 1, D("1.0000"), D("0.0000"), edge.TS)]
+    headers = spark.createDataFrame([(1,)], "salesorderid long")
+    src = Source(spark, "", {"order_lines": spark.createDataFrame(lines, OPERATIONAL_SCHEMAS["order_lines"]), "order_headers": headers})
+    known = W.lines_of_known_orders(src)
+    assert known._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.salesorderdetailid for r in known.collect()] == [1]
