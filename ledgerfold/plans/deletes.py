@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from ledgerfold.functions.calendar import ntz
 from ledgerfold.session import input_tag, run_folder
+from ledgerfold.sources.catalog import write_split
 from ledgerfold.sources.schemas import COMPOSITE_FOREIGN_KEYS, FOREIGN_KEYS, OPERATIONAL_TABLES, PRIMARY_KEYS
 from ledgerfold.sources.tables import Source
 
@@ -64,7 +65,7 @@ def delete_cascade(tables: dict[str, DataFrame], table: str, keys: tuple[str, ..
         waiting, step = waiting - ready, step + 1
         for name in sorted(ready):
             rows, path = tables[name], f"{root}/step-{step}/{name}"
-            _mark(rows, list(gone[name].values())).write.partitionBy("deleted").parquet(path)
+            write_split(_mark(rows, list(gone[name].values())), "deleted", path)
             stored = spark.read.schema(T.StructType([*rows.schema.fields, T.StructField("deleted", T.BooleanType())])).parquet(path)
             n = stored.where("deleted").count()
             if n == lost.get(name, 0):

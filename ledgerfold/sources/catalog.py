@@ -60,6 +60,21 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], partitions: int |
        .write.mode("errorifexists").parquet(path))
 
 
+def write_split(df: DataFrame, by: str, path: str, values: int = 2) -> None:
+    """Store rows in one folder for each of the few ``values`` of column ``by``.
+
+    Each task keeps a file open per value. Spark would otherwise sort its rows by
+    the column first and hold all of them in memory for that.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(setting)
+    conf.set(setting, str(values))
+    try:
+        df.write.partitionBy(by).parquet(path)
+    finally:
+        conf.set(setting, before)
+
+
 def stored_values(values: DataFrame) -> DataFrame:
     """``values`` from a new folder of their own.
 

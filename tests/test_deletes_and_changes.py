@@ -7,12 +7,14 @@ import os
 import duckdb
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 import oracle
 from ledgerfold.plans import deletes, shipments
 from ledgerfold.plans.reconcile import reconcile_lines
 from ledgerfold.session import run_folder
 from ledgerfold.sources import parts
+from ledgerfold.sources.catalog import write_split
 from ledgerfold.sources.tables import Source
 
 
@@ -77,3 +79,19 @@ def test_one_altered_line_is_found(spark):
     assert reconcile_lines(fresh, fresh).isEmpty()
     changed = fresh.withColumn("city", F.when(F.col("salesorderid") == 70_000, None).otherwise(F.col("city")))
     assert [tuple(r)[:3] for r in reconcile_lines(changed, fresh).collect()] == [(70_000, None, "changed")]
+
+
+def test_rows_are_split_without_a_sort(spark, scratch, monkeypatch):
+    """Spark sorts the rows of a task by the folder's column unless it may keep several files open."""
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **options):
+        seen.append(int(spark.conf.get(setting)))
+        write(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    before, rows = spark.conf.get(setting), spark.range(10).withColumn("deleted", F.col("id") % 2 == 0)
+    write_split(rows, "deleted", f"{scratch}/split")
+    deletes.delete_cascade({"products": rows.select("id")}, "products", ("id",), rows.where("deleted").select("id"), f"{scratch}/cascade")
+    assert len(seen) == 2 and min(seen) >= 2 and spark.conf.get(setting) == before
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/split/deleted=true").collect()) == [0, 2, 4, 6, 8]
