@@ -133,6 +133,7 @@ def forecast_category_units(wh: Warehouse, first: dt.date = dt.date(2022, 1, 1),
             .select("category", F.explode(F.sequence("since", F.add_months(start, -1), F.expr("INTERVAL 1 MONTH"))).alias("month")))
     rate = F.coalesce("units", F.lit(0)) / F.day(F.last_day("month"))
     past = grid.join(sold, ["category", "month"], "left").select("category", _months_between(F.col("month"), start).alias("x"), rate.alias("rate"))
+    past = past.repartition("category").sortWithinPartitions("category", "x")  # sums of fractions depend on their order
     lines = past.groupBy("category").agg(F.coalesce(F.regr_slope("rate", "x"), F.lit(0.0)).alias("slope"),
                                          F.avg("rate").alias("level"), F.avg("x").alias("middle"))
     ahead = lines.select("*", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("x")).withColumn("month", F.add_months(start, F.col("x")))
