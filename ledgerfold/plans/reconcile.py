@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from ledgerfold.functions.money import MONEY
+from ledgerfold.operators.keys import deal_out
 from ledgerfold.plans.dimensions import NO_CATEGORY
 from ledgerfold.plans.reports import revenue_by_category_year
 from ledgerfold.plans.source_reports import src_revenue_by_category_year
 from ledgerfold.plans.warehouse import Warehouse, warehouse_for
+from ledgerfold.session import run_folder
+from ledgerfold.sources.catalog import stored_values
 from ledgerfold.sources.tables import Source
 
 
@@ -78,10 +81,17 @@ def run_reconcile_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 RANGES = (1 << 16, 1 << 7)
 
 
-def _checksums(fact: DataFrame, length: int, side: str) -> DataFrame:
-    row = F.xxhash64(*fact.columns).cast("decimal(38,0)")
-    return (fact.groupBy(F.floor(F.col("salesorderid") / length).alias("range"))
-            .agg(F.struct(F.count(F.lit(1)).alias("n"), F.sum(row).alias("sum")).alias(side)))
+def _compared_rows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of both facts as order, line, revenue and row checksum, kept in a new folder.
+
+    A fact with names comes from joins that shuffle it, so both are computed here once, in one job.
+    """
+    row = F.xxhash64(*stored.columns)
+    old, new = (fact.select("salesorderid", "salesorderdetailid", "revenue", row.alias("row"), F.lit(is_old).alias("old"))
+                for fact, is_old in ((stored, True), (fresh.select(stored.columns), False)))
+    rows, path = old.unionByName(new), run_folder(stored.sparkSession, "compared")
+    rows.write.option("compression", "zstd").parquet(path)
+    return stored.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def reconcile_lines(stored: DataFrame, fresh: DataFrame, ranges: tuple[int, ...] = RANGES) -> DataFrame:
@@ -91,20 +101,20 @@ def reconcile_lines(stored: DataFrame, fresh: DataFrame, ranges: tuple[int, ...]
     differ are looked at again in shorter ranges. Single rows are compared just where the
     shortest ranges differ, so equal facts cost two small aggregates. A null line id is a value.
     """
-    fresh = fresh.select(stored.columns)
+    rows = _compared_rows(stored, fresh)
+    row = F.col("row").cast("decimal(38,0)")
     for length in ranges:
-        both = _checksums(stored, length, "a").join(_checksums(fresh, length, "b"), "range", "full")
-        differ = both.where(~F.col("a").eqNullSafe(F.col("b"))).select("range").checkpoint()
-        inside = F.floor(F.col("salesorderid") / length) == F.col("range")
-        stored, fresh = (side.join(differ, inside, "left_semi") for side in (stored, fresh))
-    row = F.xxhash64(*stored.columns)
-    rows = (stored.select("salesorderid", "salesorderdetailid", "revenue", row.alias("row"), F.lit(True).alias("old"))
-            .unionByName(fresh.select("salesorderid", "salesorderdetailid", "revenue", row.alias("row"), F.lit(False).alias("old"))))
+        within = F.floor(F.col("salesorderid") / length)
+        surplus = rows.groupBy(within.alias("range")).agg(F.sum(F.when(F.col("old"), 1).otherwise(-1)).alias("n"),
+                                                          F.sum(F.when(F.col("old"), row).otherwise(-row)).alias("sum"))
+        differ = stored_values(surplus.where("n != 0 OR sum != 0").select("range"))
+        rows = rows.join(differ, within == F.col("range"), "left_semi")
 
     def of(old: bool, column: str):
         return F.max(F.when(F.col("old") == old, F.col(column)))
 
-    lines = rows.groupBy("salesorderid", "salesorderdetailid").agg(
+    key = ["salesorderid", "salesorderdetailid"]
+    lines = deal_out(rows, *key).groupBy(*key).agg(
         F.count_if("old").alias("n"), F.count_if(~F.col("old")).alias("n_fresh"), of(True, "row").alias("a"), of(False, "row").alias("b"),
         of(True, "revenue").alias("storedrevenue"), of(False, "revenue").alias("freshrevenue"))
     difference = (F.when(F.col("n") == 0, "missing").when(F.col("n_fresh") == 0, "extra").when(F.col("n") > 1, "repeated")

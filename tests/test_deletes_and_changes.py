@@ -81,6 +81,21 @@ def test_one_altered_line_is_found(spark):
     assert [tuple(r)[:3] for r in reconcile_lines(changed, fresh).collect()] == [(70_000, None, "changed")]
 
 
+def test_compared_facts_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def city(order):
+        computed.add(1)
+        return "x"
+
+    fresh = spark.range(100).select(F.col("id").alias("salesorderid"), F.col("id").alias("salesorderdetailid"),
+                                    F.lit(2).cast("decimal(38,2)").alias("revenue"), F.lit("x").alias("city"))
+    changed = fresh.where("salesorderid != 7").withColumn("city", city("salesorderid"))
+    assert [tuple(r)[:3] for r in reconcile_lines(changed, fresh).collect()] == [(7, 7, "missing")]
+    assert computed.value == 99
+
+
 def test_rows_are_split_without_a_sort(spark, scratch, monkeypatch):
     """Spark sorts the rows of a task by the folder's column unless it may keep several files open."""
     setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
